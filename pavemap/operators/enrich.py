@@ -29,7 +29,7 @@ _PRED_CARRIED = (
     "osm_tags_highway", "osm_tags_surface", "osm_surface_class", "pred_class", "pred_label",
     "combined_surface_osm_priority", "combined_surface_DL_priority",
     "osm_changeset_timestamp", "DL_mean_timestamp", "osm_length", "predicted_length",
-    "n_of_predictions_used",
+    "n_of_predictions_used", "osm_id_original",
 )
 
 # Spread of the join keys given to roads without a usable id.  Such roads can

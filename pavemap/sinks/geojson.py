@@ -155,21 +155,26 @@ def write_feature_files(lines: DataFrame, out_dir: str, zipped: bool, sort_cols=
     return spark.createDataFrame([r.asDict() for r in manifest], MANIFEST_SCHEMA)
 
 
-def export_countries(enriched: DataFrame, out_dir: str, prefix: str, zipped: bool = True,
-                     max_features: int = None) -> DataFrame:
-    """Export enriched rows as `<prefix>_<cc>_roadsurface_lines[_<part>].geojson`."""
+def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = True,
+                     max_features: int = None, prop_cols=EXPORT_COLUMNS, decimals=6) -> DataFrame:
+    """Export rows as `<prefix>_<cc>_roadsurface_lines[_<part>].geojson` files.
+
+    Properties are `prop_cols` (NULL written as null) then each `tags` entry;
+    geometry is rounded to `decimals` places (None keeps the stored text).
+    Without `max_features` each country is one file; with it, countries with
+    more rows are split into numbered parts of at most that many features.
+    """
     cc = F.lower(F.col("country"))
-    order = ["source_file", "fid", "osm_id", "road_osm_id"]
-    df = enriched
+    order = [c for c in ("source_file", "fid", "osm_id", "road_osm_id", "osm_id_original")
+             if c in df.columns]
     if max_features:
-        df = assign_parts(df, max_features, [c for c in order if c in df.columns])
+        df = assign_parts(df, max_features, order or ["geometry"])
     else:
         df = df.withColumn("part", F.lit(None).cast("int"))
     name = F.concat(F.lit(prefix + "_"), cc, F.lit("_roadsurface_lines"),
                     F.when(F.col("part").isNotNull(), F.concat(F.lit("_"), F.col("part").cast("string")))
                     .otherwise(F.lit("")), F.lit(".geojson"))
-    props = properties_json(EXPORT_COLUMNS, F.col("tags") if "tags" in df.columns else None)
-    keys = [c for c in order if c in df.columns]
+    props = properties_json(prop_cols, F.col("tags") if "tags" in df.columns else None)
     lines = df.select(cc.alias("country"), "part", name.alias("file_name"),
-                      feature_line(props, F.col("geometry")).alias("line"), *keys)
-    return write_feature_files(lines, out_dir, zipped, keys)
+                      feature_line(props, F.col("geometry"), decimals).alias("line"), *order)
+    return write_feature_files(lines, out_dir, zipped, order)
