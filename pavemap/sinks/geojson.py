@@ -32,11 +32,14 @@ def properties_json(fixed_cols, tags: Column = None) -> Column:
     return F.when(F.size(extra) > 0, merged).otherwise(fixed)
 
 
-def feature_line(props: Column, wkt: Column, decimals=6) -> Column:
+def feature_line(props: Column, wkt: Column, decimals=6, feature_id: Column = None) -> Column:
     """One GeoJSON Feature as text; geometry rounded to `decimals` (None keeps text)."""
     geom = wkt if decimals is None else normalise_wkt(wkt, decimals)
     gj = F.coalesce(wkt_to_geojson(geom), F.lit("null"))
-    return F.concat(F.lit('{"type":"Feature","properties":'), props, F.lit(',"geometry":'), gj, F.lit("}"))
+    head = F.lit('{"type":"Feature",')
+    if feature_id is not None:
+        head = F.concat(head, F.lit('"id":'), feature_id.cast("string"), F.lit(","))
+    return F.concat(head, F.lit('"properties":'), props, F.lit(',"geometry":'), gj, F.lit("}"))
 
 
 def _header(name: str) -> str:
@@ -178,3 +181,20 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
     lines = df.select(cc.alias("country"), "part", name.alias("file_name"),
                       feature_line(props, F.col("geometry"), decimals).alias("line"), *order)
     return write_feature_files(lines, out_dir, zipped, order)
+
+
+ROAD_PROPERTIES = ("osm_id", "osm_type", "highway", "surface", "smoothness")
+
+
+def write_road_files(roads: DataFrame, out_dir: str) -> DataFrame:
+    """Write road feature rows back as GeoJSON, one file per `source_file`.
+
+    Each feature keeps its `fid` as the GeoJSON feature id, so repeated rows
+    read back with the same number; properties are the road columns then the
+    tag entries, geometry as stored.
+    """
+    props = properties_json(ROAD_PROPERTIES, F.col("tags"))
+    lines = roads.select(
+        F.col("country"), F.lit(None).cast("int").alias("part"), F.col("source_file").alias("file_name"),
+        feature_line(props, F.col("geometry"), None, F.col("fid")).alias("line"), "fid")
+    return write_feature_files(lines, out_dir, False, ["fid"])

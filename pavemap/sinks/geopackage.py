@@ -154,7 +154,7 @@ def _writer(staging: str, prop_cols, prop_types, zipped: bool):
     return write
 
 
-def export_geopackages(df: DataFrame, out_dir: str, prefix: str, zipped: bool = True,
+def export_geopackages(df: DataFrame, out_dir: str, prefix: str = None, zipped: bool = True,
                        prop_cols=EXPORT_COLUMNS, name_col: str = None) -> DataFrame:
     """Write `<prefix>_<cc>_roadsurface_lines.gpkg` per country (or per `name_col`)."""
     spark = df.sparkSession
@@ -172,3 +172,16 @@ def export_geopackages(df: DataFrame, out_dir: str, prefix: str, zipped: bool =
     manifest = arranged.mapInArrow(_writer(staging, list(prop_cols), types, zipped), MANIFEST_SCHEMA).collect()
     commit_staged(out_dir, staging, [r["file_name"] for r in manifest])
     return spark.createDataFrame([r.asDict() for r in manifest], MANIFEST_SCHEMA)
+
+
+ROAD_PROPERTIES = ("osm_id", "osm_type", "highway", "surface", "smoothness")
+
+
+def write_road_files(roads: DataFrame, out_dir: str) -> DataFrame:
+    """Write road rows as GeoPackages, one file per `source_file`.
+
+    GeoPackage feature ids are the table's primary key, so features are
+    numbered in `fid` order and exact repeats get their own number.
+    """
+    return export_geopackages(roads, out_dir, zipped=False, prop_cols=ROAD_PROPERTIES,
+                              name_col="source_file")
