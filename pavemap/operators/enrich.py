@@ -51,10 +51,11 @@ def covered_countries(staged: DataFrame) -> DataFrame:
     )
 
 
-def predictions_by_country(staged: DataFrame) -> DataFrame:
-    """One row per (country token, prediction) for predictions with an id."""
+def predictions_by_country(staged: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+    """One row per (country token, prediction); by default only predictions with an id."""
+    rows = staged if keep_unidentified else staged.where(F.col("osm_id").isNotNull())
     return (
-        staged.where(F.col("osm_id").isNotNull())
+        rows
         .select(
             F.explode(country_tokens(F.col("country_iso_a3"))).alias("p_country"),
             F.col("osm_id").alias("p_id"),
@@ -69,9 +70,13 @@ def match_roads(roads: DataFrame, staged: DataFrame) -> DataFrame:
     `roads` needs country, road_id and the road columns; `staged` comes from
     `stage_predictions`.  Duplicated predictions fan out, as they should.
     """
+    return match_exploded(roads, predictions_by_country(staged))
+
+
+def match_exploded(roads: DataFrame, preds: DataFrame) -> DataFrame:
+    """`match_roads` for predictions already exploded by `predictions_by_country`."""
     spread = -1 - F.pmod(F.xxhash64("source_file", "fid", "osm_id"), F.lit(_NULL_KEY_SPREAD))
     keyed = roads.withColumn("join_key", F.coalesce(F.col("road_id"), spread))
-    preds = predictions_by_country(staged)
     return keyed.join(
         preds,
         (keyed["country"] == preds["p_country"]) & (keyed["join_key"] == preds["p_id"]),
