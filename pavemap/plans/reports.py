@@ -214,3 +214,11 @@ def country_stats_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o.total_missing_length").alias("missing_original"),
         F.col("u.total_missing_length").alias("missing_updated"),
     )
+
+
+def pavedness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on mapped classes and label roads with no class and no prediction."""
+    from pavemap.operators.classifier import label_unknown, train
+
+    rows = enriched(spark, data_dir)
+    return label_unknown(train(rows), rows)
