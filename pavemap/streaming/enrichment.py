@@ -20,7 +20,8 @@ from pavemap.functions.globs import CURRENT_PREDICTIONS
 from pavemap.functions.ids import road_id
 from pavemap.operators.enrich import ENRICHED_COLUMNS, fuse, match_exploded, predictions_by_country
 from pavemap.sources.predictions import stage_predictions
-from pavemap.streaming.sinks import append_batch, exists, overwrite_partitions, publish_batch_once
+from pavemap.streaming.sinks import (append_batch, exists, mark, marked, overwrite_partitions,
+                                     publish_batch_once)
 
 # Id buckets per country: the unit of recomputation.  More buckets mean less
 # work per micro-batch on large countries but more (smaller) files.
@@ -69,10 +70,11 @@ def start_enrichment_stream(spark: SparkSession, source_dir: str, schema, roads:
         [], exploded.schema.add("bucket", IntegerType()).add("batch_id", LongType()))
     initial = enrich_from_store(road_store, empty_store)
     publish_batch_once(initial.select(*ENRICHED_COLUMNS, F.lit(1).alias("sign")), changes, -1)
-    if not exists(output):
+    if not marked(output, "_INITIALIZED"):
         overwrite_partitions(
             initial.withColumn("bucket", id_bucket(road_id(F.col("road_osm_id")), buckets))
             .select(*ENRICHED_COLUMNS, "bucket").repartition("country", "bucket"), output, ["country", "bucket"])
+        mark(output, "_INITIALIZED")
 
     def write(batch: DataFrame, batch_id: int):
         session = batch.sparkSession

@@ -44,3 +44,16 @@ def publish_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
 def exists(path: str) -> bool:
     fs, base = filesystem(path)
     return fs.get_file_info(f"{base}/_SUCCESS").type.name != "NotFound"
+
+
+def marked(path: str, marker: str) -> bool:
+    fs, base = filesystem(path)
+    return fs.get_file_info(f"{base}/{marker}").type.name != "NotFound"
+
+
+def mark(path: str, marker: str) -> None:
+    """Leave an empty marker file (dynamic partition overwrites write no _SUCCESS)."""
+    fs, base = filesystem(path)
+    fs.create_dir(base, recursive=True)
+    with fs.open_output_stream(f"{base}/{marker}"):
+        pass

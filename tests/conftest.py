@@ -36,6 +36,7 @@ def spark():
         .appName("pavemap-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.pavemap.outputDir", out)
     )
