@@ -101,3 +101,30 @@ def geojson_to_wkt(geometry_json: Column) -> Column:
     body = F.regexp_replace(body, ",", ", ")
     body = F.when(gtype == "Point", F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)
     return F.when(names.isNotNull(), F.concat(names, F.lit(" "), body))
+
+
+def wkt_to_geojson_rounded(wkt: Column, decimals: int = 6) -> Column:
+    """GeoJSON geometry text straight from WKT, coordinates rounded in one pass."""
+    gtype = wkt_type(wkt)
+
+    def position(p):
+        nums = F.split(F.trim(p), r"\s+")
+        return F.concat(F.lit("["), F.array_join(F.transform(nums, lambda n: _format_number(n, decimals)), ","),
+                        F.lit("]"))
+
+    def part_json(part):
+        return F.concat(F.lit("["), F.array_join(F.transform(F.split(part, r"\s*,\s*"), position), ","), F.lit("]"))
+
+    parts = F.transform(_parts(wkt), part_json)
+    first = F.element_at(parts, 1)
+    coords = (
+        F.when(gtype == "POINT", F.regexp_replace(first, r"^\[(.*)\]$", "$1"))
+        .when(gtype.isin("LINESTRING", "MULTIPOINT"), first)
+        .when(gtype == "MULTILINESTRING", F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]")))
+    )
+    names = (F.when(gtype == "LINESTRING", "LineString").when(gtype == "MULTILINESTRING", "MultiLineString")
+             .when(gtype == "POINT", "Point").when(gtype == "MULTIPOINT", "MultiPoint"))
+    simple = F.concat(F.lit('{"type":"'), names, F.lit('","coordinates":'), coords, F.lit("}"))
+    # Polygons keep the general (two-pass) path.
+    return F.when(wkt.isNull() | ~wkt.contains("("), None).when(
+        names.isNotNull(), simple).otherwise(wkt_to_geojson(normalise_wkt(wkt, decimals)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pavemap.functions.wkt import normalise_wkt, wkt_to_geojson
+from pavemap.functions.wkt import wkt_to_geojson, wkt_to_geojson_rounded
 from pavemap.operators.enrich import EXPORT_COLUMNS
 from pavemap.sinks.files import AtomicFile, commit_staged, filesystem, new_staging_dir, task_attempt_tag
 
@@ -19,6 +19,10 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 
 MANIFEST_SCHEMA = "country string, part int, file_name string, features bigint"
 
+# Deflate level for zipped exports: level 1 compresses several times faster
+# than the default 6 for a modestly larger file.
+ZIP_LEVEL = 1
+
 
 def properties_json(fixed_cols, tags: Column = None) -> Column:
     """JSON object of the fixed columns (NULL as null) followed by the tag entries."""
@@ -34,8 +38,8 @@ def properties_json(fixed_cols, tags: Column = None) -> Column:
 
 def feature_line(props: Column, wkt: Column, decimals=6, feature_id: Column = None) -> Column:
     """One GeoJSON Feature as text; geometry rounded to `decimals` (None keeps text)."""
-    geom = wkt if decimals is None else normalise_wkt(wkt, decimals)
-    gj = F.coalesce(wkt_to_geojson(geom), F.lit("null"))
+    gj = wkt_to_geojson(wkt) if decimals is None else wkt_to_geojson_rounded(wkt, decimals)
+    gj = F.coalesce(gj, F.lit("null"))
     head = F.lit('{"type":"Feature",')
     if feature_id is not None:
         head = F.concat(head, F.lit('"id":'), feature_id.cast("string"), F.lit(","))
@@ -61,7 +65,7 @@ def _file_writer(staging: str, zipped: bool):
             out = AtomicFile(fs, final, attempt)
             state.update(name=name, out=out, n=0, key=key)
             if zipped:
-                zf = zipfile.ZipFile(out.stream, "w", compression=zipfile.ZIP_DEFLATED)
+                zf = zipfile.ZipFile(out.stream, "w", compression=zipfile.ZIP_DEFLATED, compresslevel=ZIP_LEVEL)
                 state["zip"] = zf
                 state["member"] = zf.open(name, "w", force_zip64=True)
                 sink = state["member"]

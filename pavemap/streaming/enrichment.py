@@ -21,13 +21,31 @@ from pavemap.functions.ids import road_id
 from pavemap.operators.enrich import ENRICHED_COLUMNS, fuse, match_exploded, predictions_by_country
 from pavemap.sources.predictions import stage_predictions
 from pavemap.streaming.sinks import (append_batch, exists, mark, marked, overwrite_partitions,
-                                     publish_batch_once)
-
-# Id buckets per country: the unit of recomputation.  More buckets mean less
-# work per micro-batch on large countries but more (smaller) files.
+                                     publish_batch_once, read_setting, write_setting)
+
+# Id buckets per country are the unit of recomputation.  The count is chosen
+# once per table from the road count (about ROWS_PER_BUCKET rows per bucket,
+# at most MAX_BUCKETS) and stored beside the table, so a large world gets
+# small recomputation units and a small one few files.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
 BUCKETS = 16
 
 
+def choose_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, cap: int = MAX_BUCKETS) -> int:
+    return int(max(1, min(cap, -(-rows // rows_per_bucket))))
+
+
+def table_buckets(path: str, count_rows) -> int:
+    """Bucket count stored with the table, chosen from `count_rows()` on first use."""
+    stored = read_setting(path, "_BUCKETS")
+    if stored is not None:
+        return int(stored)
+    buckets = choose_buckets(count_rows())
+    write_setting(path, "_BUCKETS", buckets)
+    return buckets
+
+
 def id_bucket(c, buckets: int = BUCKETS):
     """Partition bucket of a numeric id; rows without an id share bucket -1."""
     return F.when(c.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(c), F.lit(buckets))).cast("int")
@@ -51,8 +69,10 @@ def enrich_from_store(roads: DataFrame, store_rows: DataFrame) -> DataFrame:
 
 def start_enrichment_stream(spark: SparkSession, source_dir: str, schema, roads: DataFrame,
                             out_dir: str, checkpoint: str, glob: str = CURRENT_PREDICTIONS,
-                            buckets: int = BUCKETS, trigger: dict = None, max_files: int = None):
+                            buckets: int = None, trigger: dict = None, max_files: int = None):
     """Start the stream; outputs go to `out_dir`/{enriched, changes, store, roads}."""
+    if buckets is None:
+        buckets = table_buckets(out_dir, roads.count)
     road_store = stage_roads(roads, os.path.join(out_dir, "roads"), buckets)
     store = os.path.join(out_dir, "store")
     output = os.path.join(out_dir, "enriched")

@@ -57,3 +57,19 @@ def mark(path: str, marker: str) -> None:
     fs.create_dir(base, recursive=True)
     with fs.open_output_stream(f"{base}/{marker}"):
         pass
+
+
+def read_setting(path: str, name: str):
+    fs, base = filesystem(path)
+    target = f"{base}/{name}"
+    if fs.get_file_info(target).type.name == "NotFound":
+        return None
+    with fs.open_input_stream(target) as fh:
+        return fh.read().decode().strip()
+
+
+def write_setting(path: str, name: str, value) -> None:
+    fs, base = filesystem(path)
+    fs.create_dir(base, recursive=True)
+    with fs.open_output_stream(f"{base}/{name}") as fh:
+        fh.write(str(value).encode())

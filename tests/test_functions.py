@@ -104,3 +104,13 @@ def test_geojson_geometry_round_trip(spark):
     vals = ["LINESTRING (1 2, 3.5 -4)", "MULTILINESTRING ((1 2, 3 4), (5 6, 7 8))", "POINT (1 2)"]
     got = one_col(spark, vals, lambda c: geojson_to_wkt(wkt_to_geojson(c)))
     assert got == vals
+
+
+def test_rounded_geojson_equals_normalised_wkt_converted(spark):
+    from pavemap.functions.wkt import wkt_to_geojson_rounded
+
+    vals = ["LINESTRING (1.0000005 -0.0000004, 2.1234565 3)", "MULTILINESTRING ((1 2, 3 4), (5.5 6, -7.1 8.25))",
+            "POINT (1.00000049 2)", None, "LINESTRING EMPTY"]
+    direct = one_col(spark, vals, lambda c: wkt_to_geojson_rounded(c, 6))
+    two_pass = one_col(spark, vals, lambda c: wkt_to_geojson(normalise_wkt(c, 6)))
+    assert direct == two_pass
