@@ -36,7 +36,18 @@ def glob_to_regex(glob: str) -> str:
     return "".join(out)
 
 
+def literal_prefix(glob: str) -> str:
+    """The text before the first wildcard of a glob."""
+    m = re.match(r"[^*?\[]*", glob)
+    return m.group(0) if m else ""
+
+
 def matches_glob(name: Column, glob: str) -> Column:
-    """True when the base name of `name` matches the glob."""
-    base = F.regexp_extract(name, r"([^/]*)\z", 1)
-    return base.rlike(glob_to_regex(glob))
+    """True when the file name in `name` matches the glob.
+
+    The literal prefix is also checked with `startswith`, which Spark pushes to
+    the Parquet reader, so row groups of other file versions can be skipped.
+    """
+    cond = name.rlike(glob_to_regex(glob))
+    prefix = literal_prefix(glob)
+    return name.startswith(prefix) & cond if prefix else cond

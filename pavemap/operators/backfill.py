@@ -37,7 +37,11 @@ def backfill_rows(staged: DataFrame, elements: DataFrame, mapping: DataFrame) ->
     key = F.when(F.col("osm_id_original") == way_key(F.col("osm_id")), F.col("osm_id_original"))
     preds = preds.withColumn("_key", key)
     tags = elements.select(F.col("osm_id").alias("_key"), F.col("osm_type").alias("_osm_type"), "tags")
-    joined = preds.join(tags, "_key", "left")
+    # Semi-join reduction: only element versions whose id some mapped
+    # prediction asks for take part in the (shuffled) left join, instead of
+    # the whole OSM snapshot.
+    wanted = preds.select("_key").where(F.col("_key").isNotNull()).distinct()
+    joined = preds.join(tags.join(wanted, "_key", "left_semi"), "_key", "left")
     tag = {k: F.try_element_at(F.col("tags"), F.lit(k)) for k in ELEMENT_TAG_KEYS}
     return joined.select(
         F.col("out_country").alias("country"), "continent", "country_iso_a2", "country_iso_a3",

@@ -114,3 +114,10 @@ def test_rounded_geojson_equals_normalised_wkt_converted(spark):
     direct = one_col(spark, vals, lambda c: wkt_to_geojson_rounded(c, 6))
     two_pass = one_col(spark, vals, lambda c: wkt_to_geojson(normalise_wkt(c, 6)))
     assert direct == two_pass
+
+
+def test_glob_prefix_reaches_the_parquet_scan(spark, small):
+    from pavemap.plans.enrichment import staged
+
+    plan = staged(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(source_file), StringStartsWith(source_file,predictions_updated_)" in plan
