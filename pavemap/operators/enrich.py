@@ -73,15 +73,51 @@ def match_roads(roads: DataFrame, staged: DataFrame) -> DataFrame:
     return match_exploded(roads, predictions_by_country(staged))
 
 
-def match_exploded(roads: DataFrame, preds: DataFrame) -> DataFrame:
-    """`match_roads` for predictions already exploded by `predictions_by_country`."""
+# A (country, id) key carried by more prediction rows than this is "hot": its
+# rows are salted over several tasks.  The hot-key table therefore has at most
+# total_rows / HOT_KEY_ROWS entries, a proven bound that makes it safe to
+# broadcast.
+HOT_KEY_ROWS = 1_000_000
+
+
+def match_exploded(roads: DataFrame, preds: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """`match_roads` for predictions already exploded by `predictions_by_country`.
+
+    Ordinary keys go through one shuffle left join.  Hot keys (a single id
+    repeated by huge numbers of prediction rows) would put all their rows in
+    one task, and adaptive skew handling cannot split the build side of a
+    left join, so their predictions are spread over `ceil(n / hot_key_rows)`
+    salts and the few matching roads are replicated once per salt; every
+    (road, prediction) pair is still produced exactly once.
+    """
     spread = -1 - F.pmod(F.xxhash64("source_file", "fid", "osm_id"), F.lit(_NULL_KEY_SPREAD))
     keyed = roads.withColumn("join_key", F.coalesce(F.col("road_id"), spread))
-    return keyed.join(
-        preds,
-        (keyed["country"] == preds["p_country"]) & (keyed["join_key"] == preds["p_id"]),
+    hot = F.broadcast(
+        preds.groupBy("p_country", "p_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_key_rows)
+        .select(F.col("p_country").alias("_hc"), F.col("p_id").alias("_hid"),
+                F.ceil(F.col("_n") / hot_key_rows).cast("int").alias("_salts"))
+    )
+    road_hot = (keyed["country"] == hot["_hc"]) & (keyed["join_key"] == hot["_hid"])
+    pred_hot = (preds["p_country"] == hot["_hc"]) & (preds["p_id"] == hot["_hid"])
+    cold_roads = keyed.join(hot, road_hot, "left_anti")
+    cold_preds = preds.join(hot, pred_hot, "left_anti")
+    cold = cold_roads.join(
+        cold_preds,
+        (cold_roads["country"] == cold_preds["p_country"]) & (cold_roads["join_key"] == cold_preds["p_id"]),
         "left",
     )
+    hot_roads = keyed.join(hot, road_hot).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_hc", "_hid", "_salts")
+    hot_preds = preds.join(hot, pred_hot).withColumn(
+        "_salt", F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")).drop(
+        "_hc", "_hid", "_salts")
+    hot_rows = hot_roads.join(
+        hot_preds,
+        (hot_roads["country"] == hot_preds["p_country"]) & (hot_roads["join_key"] == hot_preds["p_id"])
+        & (hot_roads["_salt"] == hot_preds["_salt"]),
+    ).drop("_salt")
+    return cold.unionByName(hot_rows)
 
 
 def fuse(matched: DataFrame, covered: DataFrame) -> DataFrame:

@@ -174,8 +174,15 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
     cc = F.lower(F.col("country"))
     order = [c for c in ("source_file", "fid", "osm_id", "road_osm_id", "osm_id_original")
              if c in df.columns]
+    rows_dir = None
     if max_features:
-        df = assign_parts(df, max_features, order or ["geometry"])
+        # Give every row a stable id in a written table first: identical copies
+        # then still spread over buckets, and every pass sees the same ids.
+        rows_dir = new_staging_dir(out_dir)
+        df.withColumn("_rid", F.monotonically_increasing_id()).write.parquet(rows_dir + "/rows")
+        df = df.sparkSession.read.parquet(rows_dir + "/rows")
+        df = assign_parts(df, max_features, order + ["_rid"])
+        order = order + ["_rid"]
     else:
         df = df.withColumn("part", F.lit(None).cast("int"))
     name = F.concat(F.lit(prefix + "_"), cc, F.lit("_roadsurface_lines"),
@@ -184,7 +191,11 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
     props = properties_json(prop_cols, F.col("tags") if "tags" in df.columns else None)
     lines = df.select(cc.alias("country"), "part", name.alias("file_name"),
                       feature_line(props, F.col("geometry"), decimals).alias("line"), *order)
-    return write_feature_files(lines, out_dir, zipped, order)
+    manifest = write_feature_files(lines, out_dir, zipped, order)
+    if rows_dir:
+        fs, path = filesystem(rows_dir)
+        fs.delete_dir(path)
+    return manifest
 
 
 ROAD_PROPERTIES = ("osm_id", "osm_type", "highway", "surface", "smoothness")

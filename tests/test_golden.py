@@ -129,3 +129,19 @@ def test_result_does_not_depend_on_partitioning(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in a] == \
            [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in b]
+
+
+def test_hot_keys_are_salted_without_changing_the_result(spark, golden):
+    from pavemap.operators.enrich import fuse, covered_countries, match_exploded, predictions_by_country
+
+    _, roads, staged = golden
+    # Made-up hot key for the test: road 8 matched by 50 copies of one prediction.
+    hot = staged.where("osm_id = 8").unionByName(staged.where("osm_id = 8"))
+    for _ in range(4):
+        hot = hot.unionByName(hot)
+    preds = staged.unionByName(hot)
+    plain = fuse(match_exploded(roads, predictions_by_country(preds), hot_key_rows=10**9), covered_countries(preds))
+    salted = fuse(match_exploded(roads, predictions_by_country(preds), hot_key_rows=3), covered_countries(preds))
+    key = repr
+    assert sorted(map(tuple, plain.collect()), key=key) == sorted(map(tuple, salted.collect()), key=key)
+    assert salted.count() == plain.count() > 40
