@@ -1,5 +1,7 @@
 """Audit jobs: prediction-store partitions, coverage audit and candidates."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pavemap.plans.enrichment import (COUNTRY_ROAD_STATS_SQL, ENRICHMENT_COVERAG
                                       enriched, road_table, staged)
 from pavemap.plans.catalog import LATEST_ROAD_RESOURCES_SQL
 from pavemap.plans.workspace import job_dir
-from pavemap.sinks.tables import write_lists
+from pavemap.sinks.tables import materialize, write_lists
 from pavemap.sources.catalog import catalog_resources
 from pavemap.sources.partitions import partition_inventory as inventory_of
 from pavemap.sources.predictions import select_version
@@ -80,7 +82,7 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_audit(stats: DataFrame, partitions: DataFrame, out_dir: str,
               country_col: str = "country", total_col: str = "total_road_length") -> DataFrame:
     """Four audit lists, each also written as a sorted one-column CSV."""
-    lists = audit_lists(stats, partitions, country_col, total_col)
+    lists = materialize(audit_lists(stats, partitions, country_col, total_col), os.path.join(out_dir, "_lists"))
     write_lists(lists, out_dir, "list", "country", AUDIT_LISTS)
     return lists
 

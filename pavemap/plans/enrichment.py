@@ -10,7 +10,7 @@ from pavemap.operators.coverage import IN_BOTH, NOT_IN_HOTS, NOT_IN_OUR_DATA, en
 from pavemap.operators.enrich import enrich_roads
 from pavemap.operators.stats import country_stats
 from pavemap.plans.workspace import job_dir
-from pavemap.sinks.tables import read_back, write_lists, write_single_csv, write_table
+from pavemap.sinks.tables import materialize, read_back, write_lists, write_single_csv, write_table
 from pavemap.sources.predictions import stage_predictions
 from pavemap.sources.roads import road_rows
 from pavemap.sources.tables import Tables
@@ -154,7 +154,8 @@ def run_enrichment(spark: SparkSession, data_dir: str, out_dir: str,
     result = read_back(spark, table_path, plan)
     if export:
         export_countries(result, os.path.join(out_dir, "geojson"), prefix, zipped=True).count()
-    cov = enrichment_coverage(road_table(spark, data_dir), staged(spark, data_dir))
+    cov = materialize(enrichment_coverage(road_table(spark, data_dir), staged(spark, data_dir)),
+                      os.path.join(out_dir, "coverage", "_lists"))
     write_lists(cov, os.path.join(out_dir, "coverage"), "list", "country_iso_a3",
                 (IN_BOTH, NOT_IN_OUR_DATA, NOT_IN_HOTS))
     return result
@@ -167,15 +168,16 @@ def enrich_roads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_road_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kilometre metrics per country, also written as one sorted CSV."""
-    stats = country_stats(enriched(spark, data_dir))
-    write_single_csv(stats, os.path.join(job_dir(spark, "country_road_stats", data_dir), "stats"),
-                     order_by=["country"])
+    out = job_dir(spark, "country_road_stats", data_dir)
+    stats = materialize(country_stats(enriched(spark, data_dir)), os.path.join(out, "_stats"))
+    write_single_csv(stats, os.path.join(out, "stats"), order_by=["country"])
     return stats
 
 
 def enrichment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage lists of the enrichment, also written as three one-column CSVs."""
-    cov = enrichment_coverage(road_table(spark, data_dir), staged(spark, data_dir))
-    write_lists(cov, job_dir(spark, "enrichment_coverage", data_dir), "list", "country_iso_a3",
-                (IN_BOTH, NOT_IN_OUR_DATA, NOT_IN_HOTS))
+    out = job_dir(spark, "enrichment_coverage", data_dir)
+    cov = materialize(enrichment_coverage(road_table(spark, data_dir), staged(spark, data_dir)),
+                      os.path.join(out, "_lists"))
+    write_lists(cov, out, "list", "country_iso_a3", (IN_BOTH, NOT_IN_OUR_DATA, NOT_IN_HOTS))
     return cov

@@ -42,3 +42,13 @@ def write_lists(df: DataFrame, base: str, list_col: str, value_col: str, names)
     for name in names:
         part = df.where(df[list_col] == name).select(value_col)
         write_single_csv(part, os.path.join(base, name), order_by=[value_col])
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a result once and return the written table.
+
+    Reports that are both returned and written as several files are computed
+    once this way; reading the written table also cuts the lineage.
+    """
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df)
