@@ -126,3 +126,31 @@ def test_parts_never_exceed_the_limit_and_cover_every_row(spark, small):
     assert total == rows.count()
     split = [r for r in manifest if r.part is not None]
     assert split and all(r.file_name.endswith(f"_{r.part}.geojson") for r in split)
+
+
+def test_archive_expansion_lists_members_and_flags_broken_archives(spark):
+    from pavemap.sources.archives import road_files_listing
+    from pavemap.sources.manifest import road_archive_manifest
+
+    folder, out = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    # Made-up archives for the test: a road export with a metadata leftover,
+    # a shapefile set, a nested zip and a file that is not a zip at all.
+    with zipfile.ZipFile(os.path.join(folder, "hotosm_ken_roads_lines_geojson.zip"), "w") as z:
+        z.writestr("hotosm_ken_roads_lines_geojson.geojson", '{"type":"FeatureCollection","features":[]}')
+        z.writestr("hotosm_ken_roads_lines_geojson_metadata.txt", "about")
+    with zipfile.ZipFile(os.path.join(folder, "hotosm_moz_roads_lines_shp.zip"), "w") as z:
+        for ext in ("shp", "shx", "dbf", "prj"):
+            z.writestr(f"hotosm_moz_roads_lines_shp.{ext}", b"x")
+    with zipfile.ZipFile(os.path.join(folder, "hotosm_tza_roads_lines_kml.zip"), "w") as z:
+        z.writestr("hotosm_tza_roads_lines_kml.kml.zip", b"PK")
+    with open(os.path.join(folder, "hotosm_nga_roads_lines_geojson.zip"), "wb") as fh:
+        fh.write(b"not a zip")
+    listing = road_files_listing(spark, folder, extract_to=out)
+    rows = {(r.archive_name, r.member_name): r for r in listing.collect()}
+    assert len(rows) == 8
+    broken = rows[("hotosm_nga_roads_lines_geojson.zip", None)]
+    assert broken.error and broken.bytes is None
+    manifest = {r.member_name: r.format for r in road_archive_manifest(listing).collect()}
+    assert manifest == {"hotosm_ken_roads_lines_geojson.geojson": "geojson", "hotosm_moz_roads_lines_shp.shp": "shp"}
+    assert "hotosm_ken_roads_lines_geojson.geojson" in os.listdir(out)
+    assert not any(f.endswith((".txt", ".zip")) for f in os.listdir(out))
