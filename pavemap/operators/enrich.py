@@ -98,26 +98,28 @@ def match_exploded(roads: DataFrame, preds: DataFrame, hot_key_rows: int = HOT_K
         .select(F.col("p_country").alias("_hc"), F.col("p_id").alias("_hid"),
                 F.ceil(F.col("_n") / hot_key_rows).cast("int").alias("_salts"))
     )
-    road_hot = (keyed["country"] == hot["_hc"]) & (keyed["join_key"] == hot["_hid"])
-    pred_hot = (preds["p_country"] == hot["_hc"]) & (preds["p_id"] == hot["_hid"])
-    cold_roads = keyed.join(hot, road_hot, "left_anti")
-    cold_preds = preds.join(hot, pred_hot, "left_anti")
-    cold = cold_roads.join(
-        cold_preds,
-        (cold_roads["country"] == cold_preds["p_country"]) & (cold_roads["join_key"] == cold_preds["p_id"]),
+    # Both sides are tagged by a map-side (broadcast) join with the hot keys;
+    # ordinary keys get salt 0, so one shuffle join serves every key.
+    r = (
+        keyed.join(hot, (keyed["country"] == hot["_hc"]) & (keyed["join_key"] == hot["_hid"]), "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+        .withColumnRenamed("_salts", "_road_salts").drop("_hc", "_hid")
+    )
+    p = (
+        preds.join(hot, (preds["p_country"] == hot["_hc"]) & (preds["p_id"] == hot["_hid"]), "left")
+        .withColumn("_p_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")))
+        .drop("_hc", "_hid", "_salts")
+    )
+    joined = r.join(
+        p,
+        (r["country"] == p["p_country"]) & (r["join_key"] == p["p_id"]) & (r["_salt"] == p["_p_salt"]),
         "left",
     )
-    hot_roads = keyed.join(hot, road_hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_hc", "_hid", "_salts")
-    hot_preds = preds.join(hot, pred_hot).withColumn(
-        "_salt", F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")).drop(
-        "_hc", "_hid", "_salts")
-    hot_rows = hot_roads.join(
-        hot_preds,
-        (hot_roads["country"] == hot_preds["p_country"]) & (hot_roads["join_key"] == hot_preds["p_id"])
-        & (hot_roads["_salt"] == hot_preds["_salt"]),
-    ).drop("_salt")
-    return cold.unionByName(hot_rows)
+    # A hot road always has matches; its copies for salts that drew no
+    # prediction rows are dropped instead of becoming unmatched rows.
+    unmatched_copy = F.col("_road_salts").isNotNull() & F.col("p_id").isNull()
+    return joined.where(~unmatched_copy).drop("_salt", "_p_salt", "_road_salts")
 
 
 def fuse(matched: DataFrame, covered: DataFrame) -> DataFrame:
