@@ -3,7 +3,6 @@
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 CURRENT_PREDICTIONS = "predictions_updated_*.parquet"
 ORIGINAL_PREDICTIONS = "predictions_[0-9]*.parquet"

@@ -13,13 +13,17 @@ def ingest_reason() -> F.Column:
             .when(F.col("geometry").isNull(), F.lit("no_geometry")))
 
 
-def split_ingest(roads: DataFrame):
-    """(accepted, quarantine) from road rows with country and road_id.
+def deduplicated(roads: DataFrame) -> DataFrame:
+    """Road rows kept once per (source_file, fid), with the failing check if any.
 
-    Exact repeats (same file and feature number) are kept once; the dedup is
-    a shuffle keyed by (source_file, fid), which spreads any one file.
+    The dedup is a hash aggregate keyed by (source_file, fid): copies collapse
+    map-side, and one file's features spread over many tasks.
     """
-    unique = roads.dropDuplicates(["source_file", "fid"]).withColumn("reason", ingest_reason())
+    return roads.dropDuplicates(["source_file", "fid"]).withColumn("reason", ingest_reason())
+
+
+def split_ingest(unique: DataFrame):
+    """(accepted, quarantine) from `deduplicated` rows."""
     accepted = unique.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
     quarantine = unique.where(F.col("reason").isNotNull()).select(*INGEST_COLUMNS, "reason")
     return accepted, quarantine

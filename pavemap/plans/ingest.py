@@ -2,11 +2,12 @@
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavemap.functions.wkt import normalise_wkt, point_count
-from pavemap.operators.ingest import split_ingest
+from pavemap.operators.ingest import deduplicated, split_ingest
 from pavemap.plans.workspace import job_dir
 from pavemap.sinks.tables import read_back, write_table
 from pavemap.sources.manifest import road_archive_manifest as manifest_of
@@ -43,9 +44,13 @@ def road_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest(roads: DataFrame, out_dir: str):
     """Write accepted rows by country and the quarantine; return both as written."""
     spark = roads.sparkSession
-    accepted, quarantine = split_ingest(roads)
+    # Both outputs come from one deduplicated pass, kept (spilling to disk) for
+    # the second write instead of scanning and shuffling the features again.
+    unique = deduplicated(roads).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, quarantine = split_ingest(unique)
     write_table(accepted, os.path.join(out_dir, "roads"), partition_by=["country"])
     write_table(quarantine, os.path.join(out_dir, "quarantine"))
+    unique.unpersist()
     return (read_back(spark, os.path.join(out_dir, "roads"), accepted),
             read_back(spark, os.path.join(out_dir, "quarantine"), quarantine))
 

@@ -3,7 +3,6 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pavemap.functions.globs import CURRENT_PREDICTIONS, ORIGINAL_PREDICTIONS
 from pavemap.functions.vocab import PAVED, UNPAVED, sql_list

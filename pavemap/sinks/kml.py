@@ -4,16 +4,13 @@ Placemark text is assembled JVM-side (XML-escaped), then streamed into one
 file per name by the shared task-side file writer.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pavemap.sinks.files import commit_staged, new_staging_dir
-from pavemap.sinks.geojson import MANIFEST_SCHEMA, ROAD_PROPERTIES, _ARROW_MANIFEST
-from pavemap.functions.wkt import wkt_type, _parts
-
-import pyarrow as pa
-
-from pavemap.sinks.files import AtomicFile, filesystem, task_attempt_tag
+from pavemap.functions.wkt import _parts, wkt_type
+from pavemap.sinks.files import AtomicFile, commit_staged, filesystem, new_staging_dir, task_attempt_tag
+from pavemap.sinks.geojson import _ARROW_MANIFEST, MANIFEST_SCHEMA, ROAD_PROPERTIES
 
 HEADER = ('<?xml version="1.0" encoding="utf-8" ?>\n'
           '<kml xmlns="http://www.opengis.net/kml/2.2">\n<Document>\n')
