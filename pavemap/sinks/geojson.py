@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pavemap.functions.wkt import wkt_to_geojson, wkt_to_geojson_rounded
 from pavemap.operators.enrich import EXPORT_COLUMNS
+from pavemap.runtime import ensure_on_executors
 from pavemap.sinks.files import AtomicFile, commit_staged, filesystem, new_staging_dir, task_attempt_tag
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -155,6 +156,7 @@ def write_feature_files(lines: DataFrame, out_dir: str, zipped: bool, sort_cols=
     committed only after every file is written; a failure fails the job.
     """
     spark = lines.sparkSession
+    ensure_on_executors(spark)
     staging = new_staging_dir(out_dir)
     arranged = lines.repartition("file_name").sortWithinPartitions("file_name", *sort_cols)
     manifest = arranged.mapInArrow(_file_writer(staging, zipped), MANIFEST_SCHEMA).collect()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pavemap.operators.enrich import EXPORT_COLUMNS
+from pavemap.runtime import ensure_on_executors
 from pavemap.sinks.files import commit_staged, filesystem, new_staging_dir, task_attempt_tag
 from pavemap.sources.wkb import bounds, to_wkb
 
@@ -158,6 +159,7 @@ def export_geopackages(df: DataFrame, out_dir: str, prefix: str = None, zipped:
                        prop_cols=EXPORT_COLUMNS, name_col: str = None) -> DataFrame:
     """Write `<prefix>_<cc>_roadsurface_lines.gpkg` per country (or per `name_col`)."""
     spark = df.sparkSession
+    ensure_on_executors(spark)
     types = [df.schema[c].dataType.simpleString() for c in prop_cols]
     cc = F.lower(F.col("country"))
     name = F.col(name_col) if name_col else F.concat(F.lit(prefix + "_"), cc, F.lit("_roadsurface_lines.gpkg"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pavemap.functions.wkt import _parts, wkt_type
+from pavemap.runtime import ensure_on_executors
 from pavemap.sinks.files import AtomicFile, commit_staged, filesystem, new_staging_dir, task_attempt_tag
 from pavemap.sinks.geojson import _ARROW_MANIFEST, MANIFEST_SCHEMA, ROAD_PROPERTIES
 
@@ -86,6 +87,7 @@ def _writer(staging):
 def write_road_files(roads: DataFrame, out_dir: str) -> DataFrame:
     """Write road rows as KML, one file per `source_file`, Placemark id = fid."""
     spark = roads.sparkSession
+    ensure_on_executors(spark)
     lines = roads.select(
         "country", F.lit(None).cast("int").alias("part"), F.col("source_file").alias("file_name"),
         placemark(F.col("fid"), ROAD_PROPERTIES, F.col("tags"), F.col("geometry")).alias("line"), "fid")

@@ -16,6 +16,7 @@ import zipfile
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pavemap.runtime import ensure_on_executors
 from pavemap.sinks.files import AtomicFile, filesystem, task_attempt_tag
 
 LISTING_SCHEMA = ("archive_name string, member_name string, bytes bigint, modified timestamp_ntz, "
@@ -74,6 +75,7 @@ def _expander(extract_to):
 
 def expand_archives(spark: SparkSession, folder: str, glob: str = "*.zip", extract_to: str = None) -> DataFrame:
     """Member listing (archive_name, member_name, bytes, modified, error) of every archive."""
+    ensure_on_executors(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return files.select("path", "content", "modificationTime").mapInArrow(_expander(extract_to), LISTING_SCHEMA)
 
