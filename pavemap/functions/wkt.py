@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 def _format_number(num: Column, decimals: int) -> Column:
     """Round decimal text half away from zero; plain text, no trailing zeros."""
     rounded = F.round(num.try_cast("decimal(38,12)"), decimals).cast(f"decimal(38,{decimals})")
-    text = F.regexp_replace(F.regexp_replace(rounded.cast("string"), "0+$", ""), r"\.$", "")
+    # The decimal text always has `decimals` fraction digits, so trailing
+    # zeros and then a bare point can be trimmed without a regex.
+    text = F.rtrim(rounded.cast("string"), F.lit("0"))
+    text = F.rtrim(text, F.lit("."))
     return F.when(text == "-0", F.lit("0")).otherwise(text)
 
 

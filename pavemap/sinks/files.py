@@ -38,7 +38,7 @@ class AtomicFile:
         self.fs = fs
         self.final = final
         self.tmp = f"{final}.{attempt}.inprogress"
-        self.stream = fs.open_output_stream(self.tmp)
+        self.stream = fs.open_output_stream(self.tmp, compression=None, buffer_size=1 << 20)
 
     def commit(self):
         self.stream.close()

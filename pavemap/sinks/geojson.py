@@ -91,17 +91,24 @@ def _file_writer(staging: str, zipped: bool):
         done = []
         try:
             for batch in batches:
-                cols = batch.to_pydict()
-                for name, country, part, line in zip(cols["file_name"], cols["country"],
-                                                     cols["part"], cols["line"]):
-                    if name != state["name"]:
+                names = batch.column("file_name").to_pylist()
+                countries = batch.column("country").to_pylist()
+                parts = batch.column("part").to_pylist()
+                lines = batch.column("line").to_pylist()
+                i = 0
+                while i < len(names):
+                    # Rows arrive sorted by file: write each run of one file at once.
+                    j = i
+                    while j < len(names) and names[j] == names[i]:
+                        j += 1
+                    if names[i] != state["name"]:
                         if state["name"] is not None:
                             done.append(close_file())
-                        open_file(name, (country, part))
-                    if state["n"]:
-                        sink().write(b",\n")
-                    sink().write(line.encode())
-                    state["n"] += 1
+                        open_file(names[i], (countries[i], parts[i]))
+                    text = ",\n".join(lines[i:j])
+                    sink().write(((",\n" if state["n"] else "") + text).encode())
+                    state["n"] += j - i
+                    i = j
                 if done:
                     yield pa.RecordBatch.from_pylist(done, schema=_ARROW_MANIFEST)
                     done = []
