@@ -25,3 +25,22 @@ def road_archive_manifest(road_files: DataFrame) -> DataFrame:
             F.col("error").isNull().alias("readable"),
         )
     )
+
+
+def road_files_in_folder(spark, folder: str) -> DataFrame:
+    """Listing of the files directly in `folder`, in the shape of `road_files`.
+
+    Only paths are read (the `binaryFile` content column is pruned), so the
+    listing costs a directory scan, not the file bytes.  Empty files are not
+    listed by the file source.  Feed it to
+    `road_archive_manifest` to keep the road exports.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(None).cast("string").alias("archive_name"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("member_name"),
+        F.col("length").alias("bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+        F.lit(None).cast("string").alias("error"),
+    )

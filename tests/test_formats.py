@@ -154,3 +154,27 @@ def test_archive_expansion_lists_members_and_flags_broken_archives(spark):
     assert manifest == {"hotosm_ken_roads_lines_geojson.geojson": "geojson", "hotosm_moz_roads_lines_shp.shp": "shp"}
     assert "hotosm_ken_roads_lines_geojson.geojson" in os.listdir(out)
     assert not any(f.endswith((".txt", ".zip")) for f in os.listdir(out))
+
+
+def test_folder_listings_feed_the_same_operators(spark):
+    from pavemap.sources.manifest import road_archive_manifest, road_files_in_folder
+    from pavemap.sources.partitions import partition_inventory, prediction_files_in_store
+
+    folder = tempfile.mkdtemp(dir="/tmp")
+    for name in ("hotosm_ken_roads_lines_a.geojson", "hotosm_ken_roads_lines_a.shx", "notes.txt"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x")
+    man = road_archive_manifest(road_files_in_folder(spark, folder)).collect()
+    assert [(r.member_name, r.country, r.format) for r in man] == [
+        ("hotosm_ken_roads_lines_a.geojson", "KEN", "geojson")]
+
+    store = tempfile.mkdtemp(dir="/tmp")
+    for part in ("Africa/country=KE", "Africa/country=NA", "Europe/country=XK", "_tmp"):
+        os.makedirs(os.path.join(store, part), exist_ok=True)
+        with open(os.path.join(store, part, "part-0.parquet"), "w") as fh:
+            fh.write("x")
+    codes = spark.createDataFrame([("KE", "KEN"), ("NA", "NAM")], "alpha_2 string, alpha_3 string")
+    inv = {r.path: (r.code, r.alpha_3) for r in partition_inventory(
+        prediction_files_in_store(spark, store), codes).collect()}
+    assert inv == {"Africa/country=KE": ("KE", "ken"), "Africa/country=NA": ("NA", "nam"),
+                   "Europe/country=XK": ("XK", None)}

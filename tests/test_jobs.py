@@ -88,3 +88,31 @@ def test_plans_stay_on_the_jvm_and_prune_columns(spark, medium):
     stats = country_stats(enriched(spark, medium))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in stats.split("\n") if "road_features" in line and "ReadSchema" in line]
     assert scans and all("geometry" not in s.split("ReadSchema")[1] for s in scans)
+
+
+def test_catalog_json_snapshot_flattens_like_the_table(spark, odd):
+    from pavemap.sources.catalog import catalog_resources, read_catalog_json
+    from tests.compare import rows_of_spark
+
+    table = Tables(spark, odd).catalog_datasets
+    path = os.path.join(tempfile.mkdtemp(dir="/tmp"), "catalog.json")
+    table.write.json(path)
+    a = rows_of_spark(catalog_resources(table))
+    b = rows_of_spark(catalog_resources(read_catalog_json(spark, path)))
+    assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_selection_manifest_is_one_json_object_keyed_by_country(spark, odd):
+    import json
+
+    from pavemap.operators.catalog import latest_per_country, selection_manifest, valid_resources
+    from pavemap.sources.catalog import catalog_resources
+
+    latest = latest_per_country(valid_resources(catalog_resources(Tables(spark, odd).catalog_datasets)))
+    doc = json.loads(selection_manifest(latest).collect()[0][0])
+    rows = {r.country: r for r in latest.collect()}
+    assert doc.keys() == rows.keys()
+    for country, entry in doc.items():
+        r = rows[country]
+        assert entry["url"] == r.url and entry["dataset"] == r.dataset and entry["resources"] == r.resources
+        assert entry["timestamp"] == r.timestamp.isoformat()
