@@ -116,3 +116,20 @@ def test_selection_manifest_is_one_json_object_keyed_by_country(spark, odd):
         r = rows[country]
         assert entry["url"] == r.url and entry["dataset"] == r.dataset and entry["resources"] == r.resources
         assert entry["timestamp"] == r.timestamp.isoformat()
+
+
+def test_missing_column_nulls_that_metric_and_later_ones(spark):
+    from pavemap.operators.filestats import file_metrics
+
+    # Made-up feature rows of three files: complete, without predicted_length, empty.
+    full = {"osm_length": "1000", "combined_surface_DL_priority": "paved", "surface": None,
+            "predicted_length": "500"}
+    short = {k: v for k, v in full.items() if k != "predicted_length"}
+    rows = spark.createDataFrame(
+        [("a", True, 1, full), ("b", True, 1, short), ("c", True, None, None), ("d", False, None, None)],
+        "source_file string, readable boolean, fid bigint, properties map<string,string>")
+    got = {r.source_file: tuple(r)[1:] for r in file_metrics(rows).collect()}
+    assert got["a"] == (1.0, 0.0, 1.0, 0.0, 0.5)
+    assert got["b"] == (1.0, 0.0, 1.0, 0.0, None)
+    assert got["c"] == (0.0, 0.0, 0.0, 0.0, 0.0)
+    assert got["d"] == (None, None, None, None, None)
