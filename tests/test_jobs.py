@@ -133,3 +133,13 @@ def test_missing_column_nulls_that_metric_and_later_ones(spark):
     assert got["b"] == (1.0, 0.0, 1.0, 0.0, None)
     assert got["c"] == (0.0, 0.0, 0.0, 0.0, 0.0)
     assert got["d"] == (None, None, None, None, None)
+
+
+def test_scan_count_does_not_grow_with_countries(spark, small, medium):
+    def scans(data_dir):
+        plan = country_stats(enriched(spark, data_dir))._jdf.queryExecution().executedPlan().toString()
+        return plan.count("FileScan parquet")
+
+    # sf0.001 and sf0.01 hold the same countries at ten times the rows; the
+    # plan (one scan per input use) is identical, with no per-country scans.
+    assert scans(small) == scans(medium) <= 6
