@@ -121,3 +121,24 @@ def test_glob_prefix_reaches_the_parquet_scan(spark, small):
 
     plan = staged(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), StringStartsWith(source_file,predictions_updated_)" in plan
+
+
+def test_token_membership_agrees_with_bounded_regex(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.text(alphabet="KENUGAkenuga ,;/-X1é", max_size=12)
+    codes = st.sampled_from(["KEN", "UGA", "KE", "GA"])
+    samples = []
+
+    @settings(max_examples=200, deadline=None, database=None)
+    @given(texts, codes)
+    def collect(text, code):
+        samples.append((text, code))
+
+    collect()
+    df = spark.createDataFrame(samples, "text string, code string")
+    got = df.select("text", "code", F.array_contains(country_tokens(F.col("text")), F.col("code"))).collect()
+    for text, code, member in got:
+        expected = re.search(rf"(?<![A-Z]){code}(?![A-Z])", text.upper()) is not None
+        assert member == expected, (text, code)
