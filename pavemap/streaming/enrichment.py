@@ -61,10 +61,19 @@ def stage_roads(roads: DataFrame, path: str, buckets: int = BUCKETS) -> DataFram
     return spark.read.schema(with_bucket.schema).parquet(path).select(*with_bucket.columns)
 
 
-def enrich_from_store(roads: DataFrame, store_rows: DataFrame) -> DataFrame:
-    preds = store_rows.where(F.col("p_id").isNotNull()).drop("bucket", "batch_id")
+def enrich_from_store(roads: DataFrame, store_rows: DataFrame, affected: DataFrame = None) -> DataFrame:
+    """Enriched rows of `roads` from stored predictions.
+
+    With `affected` (country, bucket) pairs, only predictions of those pairs
+    take part in the join; coverage still comes from every stored row of the
+    countries given, since one prediction anywhere covers its country.
+    """
     covered = store_rows.select(F.col("p_country").alias("country")).distinct()
-    return fuse(match_exploded(roads, preds), covered)
+    preds = store_rows.where(F.col("p_id").isNotNull())
+    if affected is not None:
+        pairs = F.broadcast(affected.select(F.col("country").alias("p_country"), "bucket"))
+        preds = preds.join(pairs, ["p_country", "bucket"], "left_semi")
+    return fuse(match_exploded(roads, preds.drop("bucket", "batch_id")), covered)
 
 
 def start_enrichment_stream(spark: SparkSession, source_dir: str, schema, roads: DataFrame,
@@ -102,17 +111,22 @@ def start_enrichment_stream(spark: SparkSession, source_dir: str, schema, roads:
         append_batch(b.repartition("p_country"), store, batch_id, ["p_country"])
         schema_ = b.schema.add("batch_id", LongType())
         everything = session.read.schema(schema_).parquet(store)
-        now = everything.where(F.col("batch_id") <= batch_id)
-        before = everything.where(F.col("batch_id") < batch_id)
         mine = everything.where(F.col("batch_id") == batch_id)
+        # Later reads are scoped to the countries this batch touches; the
+        # store is partitioned by country, so this small semi join prunes it
+        # and a batch costs what it touches, not everything stored so far.
+        touched = F.broadcast(mine.select("p_country").distinct())
+        scoped = everything.join(touched, "p_country", "left_semi")
+        now = scoped.where(F.col("batch_id") <= batch_id)
+        before = scoped.where(F.col("batch_id") < batch_id)
         pairs = mine.select(F.col("p_country").alias("country"), "bucket").distinct()
         known = before.select(F.col("p_country").alias("country")).distinct()
         fresh = mine.select(F.col("p_country").alias("country")).distinct().join(known, "country", "left_anti")
         all_buckets = road_store.select("country", "bucket").distinct().join(fresh, "country")
         affected = pairs.unionByName(all_buckets).distinct()
         roads_aff = road_store.join(affected, ["country", "bucket"], "left_semi")
-        new_rows = enrich_from_store(roads_aff, now)
-        old_rows = enrich_from_store(roads_aff, before)
+        new_rows = enrich_from_store(roads_aff, now, affected)
+        old_rows = enrich_from_store(roads_aff, before, affected)
         delta = old_rows.select(*ENRICHED_COLUMNS, F.lit(-1).alias("sign")).unionByName(
             new_rows.select(*ENRICHED_COLUMNS, F.lit(1).alias("sign")))
         publish_batch_once(delta, changes, batch_id)
