@@ -78,7 +78,7 @@ def _count(scores):
             words, tokens = [], []
             for text in batch.column(1).to_pylist():
                 found = (text or "").encode().split()
-                for word in set(found) - known.keys():
+                for word in {word for word in found if word not in known}:
                     known[word] = counter.count(word.decode())
                 words.append(len(found))
                 tokens.append(sum(map(known.__getitem__, found)))
