@@ -18,7 +18,7 @@ def suffix_order(text, depth):
         wide = (wide << np.uint64(8)) | np.roll(text, -k)
     known = 8
     while True:
-        order = np.argsort(wide, kind="stable")
+        order = np.argsort(wide)
         ordered = wide[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])]).astype(np.uint64)
@@ -31,24 +31,28 @@ def suffix_order(text, depth):
 def merge(shards, depth):
     """Merge the transforms of the shards (byte arrays) by interleave refinement.
 
-    Returns (positions, intervals) in the common order: positions in the
+    There may be up to 256 shards.  Returns (positions, intervals) in the common order: positions in the
     concatenation of all shards, and a number that two neighbours share if their first
     `depth` bytes (an even number) are equal.
     """
     orders = [suffix_order(text, depth) for text in shards]
-    before = np.concatenate([
-        np.roll(text, 2)[order].astype(np.uint16) << 8 | np.roll(text, 1)[order] for text, order in zip(shards, orders)])
+    before = [np.roll(text, 2)[order].astype(np.uint16) << 8 | np.roll(text, 1)[order]
+              for text, order in zip(shards, orders)]
     starts = np.cumsum([0, *map(len, shards)])[:-1]
     suffixes = np.concatenate([order + start for order, start in zip(orders, starts)])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(text) for text in shards])
-    interval = np.zeros(len(source), np.int32)
-    pair = np.empty(len(source), np.uint16)
+    # Each entry holds its interval and, in the last byte, its shard.
+    state = np.repeat(np.arange(len(shards)), [len(text) for text in shards])
+    pair = np.empty(len(state), np.uint16)
     for _ in range(depth // 2):
-        pair[np.argsort(source, kind="stable")] = before
+        source = state.astype(np.uint8)
+        for k, characters in enumerate(before):
+            pair[source == k] = characters
         order = np.argsort(pair, kind="stable")
-        source, interval, ordered = source[order], interval[order], pair[order]
-        apart = (ordered[1:] != ordered[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(apart, dtype=np.int32)])
-    positions = np.empty(len(source), np.int64)
-    positions[np.argsort(source, kind="stable")] = suffixes
+        state, ordered = state[order], pair[order]
+        apart = (ordered[1:] != ordered[:-1]) | ((state[1:] ^ state[:-1]) > 0xFF)
+        state &= 0xFF
+        state[1:] |= np.cumsum(apart) << 8
+    positions = np.empty(len(state), np.int64)
+    positions[np.argsort(state & 0xFF, kind="stable")] = suffixes
+    interval = state >> 8
     return positions, interval

@@ -71,13 +71,12 @@ def _round(limit):
     """Copies for each cell: `base` for all its documents and one more for `extra` of them."""
     def run(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["size", "bucket"], ascending=[False, True]).reset_index(drop=True)
-        base = np.minimum(np.floor(cells["rate"].to_numpy() + 1e-9), limit).astype(np.int64)
-        extra, error = np.zeros(len(cells), np.int64), 0.0
+        copies, error = np.zeros(len(cells), np.int64), 0.0
         for k, (rate, n, size) in enumerate(zip(cells["rate"], cells["n"], cells["size"])):
-            wanted = error + max(rate - base[k], 0.0) * n * size
-            if base[k] < limit:
-                extra[k] = min(n, max(0, round(wanted / size)))
-            error = wanted - extra[k] * size
+            wanted = error + rate * n * size
+            copies[k] = min(limit * n, max(0, round(wanted / size)))
+            error = wanted - copies[k] * size
+        base, extra = copies // cells["n"], copies % cells["n"]
         return cells[["source", "size", "bucket"]].assign(base=base, extra=extra)
     return run
 

@@ -22,9 +22,9 @@ from pavemap.llm.store import stored
 from pavemap.llm.words import BASE, BYTE_VALUES, INVERSE_BASE, _powers, mix, slices, span_hashes, utf8_buffer
 from pavemap.runtime import ensure_on_executors
 
-GRAM = 24
-SHARD_BYTES = 1_000_000
-SHARDS = 4
+GRAM = 40
+MERGE_BYTES = 64_000  # merges this small run in the processor's cache; an anchor with more bytes makes a larger one
+SHARDS = 2
 
 
 def _sliding_minimum(values, width):
@@ -89,7 +89,7 @@ def _cut(length):
 def repeated_strings(docs, starts, texts, length):
     """Runs (doc, start, n) of string starts of which an equal string starts earlier, among these stretches."""
     shards, size, members = [], 0, []
-    target = max(1, min(SHARD_BYTES, sum(map(len, texts)) // SHARDS))
+    target = sum(map(len, texts)) // SHARDS + 1
     for text in texts:
         members.append(text)
         size += len(text) + 1
@@ -126,9 +126,9 @@ def _compare(length):
 
     def run(batches):
         parts, size = [], 0
-        for batch in slices(batches, "bytes", SHARD_BYTES):
+        for batch in slices(batches, "bytes", MERGE_BYTES):
             keys = batch.column(0).to_numpy()
-            if size >= SHARDS * SHARD_BYTES:
+            if size >= MERGE_BYTES:
                 # Anchors are kept together: the rest of the last one still belongs to the parts held.
                 rest = int(np.searchsorted(keys, parts[-1].column(0)[-1].as_py(), "right"))
                 parts.append(batch.slice(0, rest))
