@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pavemap.llm.store import stored
 from pavemap.llm.words import slices
 from pavemap.runtime import ensure_on_executors
 
@@ -116,7 +117,8 @@ def learn(labelled, sample_docs=1000, vocabulary=5000):
     are left out.
     """
     rows = labelled.where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    # Stored, its size is known, and Spark can broadcast it instead of dealing out all texts by language.
+    sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("size")), "labels")
     part = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
     sample = rows.join(sizes, "lang").where(part * F.col("size") < F.lit(sample_docs) * 1_000_000)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
