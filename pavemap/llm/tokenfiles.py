@@ -11,6 +11,7 @@ any file system:
 """
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,7 @@ from pavemap.runtime import ensure_on_executors
 BLOCK_TOKENS = 65536
 MEMO = 1_000_000  # tokenised words that a worker process remembers, about 200 bytes each
 MARK = "\x01"
+SENTENCE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
 
 
 @lru_cache(maxsize=1)
@@ -38,59 +40,70 @@ def _tokenizer(definition):
     return Tokenizer.from_str(definition), {}
 
 
-def _encode_words(tokenizer, words):
+def _words(text):
+    """Words of a text as bytes, split and lower-cased as far as that can't change the ids, so that fewer differ."""
+    data = (text or "").encode()
+    if b"<|" not in data:  # a special token is written in lower case only
+        data = data.lower()
+    return SENTENCE_MARK.sub(b" ", data).split()
+
+
+def _encode_words(tokenizer, words, kind):
     """Ids of each word as bytes.  Words are encoded together, which is faster, with marks between them."""
     marks = tokenizer.encode(MARK, add_special_tokens=False).ids
-    ids = np.array(tokenizer.encode(f" {MARK} ".join(words), add_special_tokens=False).ids, "<u4")
+    ids = np.array(tokenizer.encode(f" {MARK} ".join(words), add_special_tokens=False).ids, kind)
     cuts = np.flatnonzero(ids == marks[0])
     if len(marks) == 1 and len(cuts) == len(words) - 1:
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)])]
+        return [ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
     encoded = tokenizer.encode_batch(words, add_special_tokens=False)  # a word holds the mark itself
-    return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    return [np.array(e.ids, kind).tobytes() for e in encoded]
 
 
-def _tokenise(definition, end_id):
-    """Ids of each text as little-endian unsigned 32-bit integers, end_id last.
+def _tokenise(definition, end_id, kind):
+    """Ids of each text as integers of the numpy type `kind`, end_id last.
 
-    The tokenizer must split at white space, so that words can be encoded one by
+    The tokenizer must ignore case and split at white space and punctuation, so that words can be encoded one by
     one; a worker encodes each distinct word once.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], kind).tobytes()
 
     def run(batches):
         tokenizer, known = _tokenizer(definition)
         for batch in slices(batches):
-            texts = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
+            texts = [_words(text) for text in batch.column(1).to_pylist()]
             new = list({word for words in texts for word in words if word not in known})
             if len(known) + len(new) > MEMO:
                 known.clear()
                 new = list({word for words in texts for word in words})
             for at in range(0, len(new), 4096):
                 some = new[at:at + 4096]
-                known.update(zip(some, _encode_words(tokenizer, [word.decode() for word in some])))
+                known.update(zip(some, _encode_words(tokenizer, [word.decode() for word in some], kind)))
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return run
 
 
-def _count(batches):
-    total = np.zeros(0, np.int64)
-    for batch in slices(batches, "ids"):
-        counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-        counts[:len(total)] += total
-        total = counts
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbol", "n"])
+def _count(kind):
+    def run(batches):
+        total = np.zeros(0, np.int64)
+        for batch in slices(batches, "ids"):
+            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
+            counts[:len(total)] += total
+            total = counts
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbol", "n"])
+    return run
+
 
+def _encode(symbols, lengths, kind):
+    width = np.dtype(kind).itemsize
 
-def _encode(symbols, lengths):
     def block(rows):
         code = coder(symbols, lengths)
         ids = [ids for _, _, ids in rows]
-        tokens = np.frombuffer(b"".join(ids), "<u4")
+        tokens = np.frombuffer(b"".join(ids), kind)
         payload, checkpoints = code.encode(tokens)
-        return {"place": rows[0][1], "doc_ids": [r[0] for r in rows], "sizes": [len(i) // 4 for i in ids],
+        return {"place": rows[0][1], "doc_ids": [r[0] for r in rows], "sizes": [len(i) // width for i in ids],
                 "n_tokens": len(tokens), "payload": payload, "checkpoints": checkpoints}
 
     def run(batches):
@@ -98,7 +111,7 @@ def _encode(symbols, lengths):
         for batch in slices(batches, "ids"):
             done = []
             for row in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "place", "ids"))):
-                if rows and size + len(row[2]) > 4 * BLOCK_TOKENS:
+                if rows and size + len(row[2]) > width * BLOCK_TOKENS:
                     done.append(block(rows))
                     rows, size = [], 0
                 rows.append(row)
@@ -134,23 +147,24 @@ def _decode(symbols, lengths):
 def write_tokens(docs, path, tokenizer_json, end_id=1, id_column="doc_id", text_column="text"):
     """Tokenise docs and write a token folder at path, which must not exist yet.
 
-    `tokenizer_json` is the content of a tokenizers-library file.  Null text counts
+    `tokenizer_json` is the content of a tokenizers-library file (see _tokenise for what it must do).  Null text counts
     as empty; each document ends with end_id.  Rows with a null or repeated id are
     kept, nulls first.
     """
     spark = docs.sparkSession
     ensure_on_executors(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    ids = stored(texts.mapInArrow(_tokenise(tokenizer_json, end_id), "doc_id long, ids binary"), "ids")
+    kind = "<u2" if max(end_id, *_tokenizer(tokenizer_json)[0].get_vocab().values()) < 1 << 16 else "<u4"
+    ids = stored(texts.mapInArrow(_tokenise(tokenizer_json, end_id, kind), "doc_id long, ids binary"), "ids")
     # One row for each id of the tokenizer's vocabulary at most.
-    used = ids.select("ids").mapInArrow(_count, "symbol long, n long").groupBy("symbol").agg(
+    used = ids.select("ids").mapInArrow(_count(kind), "symbol long, n long").groupBy("symbol").agg(
         F.sum("n").alias("n")).orderBy("symbol").toPandas()
     lengths = code_lengths(used["n"].to_numpy())
     spark.createDataFrame([(int(s), int(n)) for s, n in zip(used["symbol"], lengths)],
                           "symbol long, length int").coalesce(1).write.parquet(f"{path}/codes")
     symbols = used["symbol"].to_numpy().astype(np.uint32).tobytes()
     placed(ids, F.col("doc_id"), F.col("ids")).mapInArrow(
-        _encode(symbols, lengths.tobytes()),
+        _encode(symbols, lengths.tobytes(), kind),
         "place long, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, checkpoints binary",
     ).write.parquet(f"{path}/blocks")
 
