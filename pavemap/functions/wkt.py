@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def _format_number(num: Column, decimals: int) -> Column:
     """Round decimal text half away from zero; plain text, no trailing zeros."""
-    rounded = F.round(num.try_cast("decimal(38,12)"), decimals).cast(f"decimal(38,{decimals})")
+    # The scale holds the decimals of any double, so the text is rounded only once.
+    rounded = F.round(num.try_cast("decimal(38,28)"), decimals).cast(f"decimal(38,{decimals})")
     # The decimal text always has `decimals` fraction digits, so trailing
     # zeros and then a bare point can be trimmed without a regex.
     text = F.rtrim(rounded.cast("string"), F.lit("0"))

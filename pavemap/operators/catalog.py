@@ -70,9 +70,9 @@ def resource_history(valid_unique: DataFrame) -> DataFrame:
 
 def iso_text(ts):
     """ISO-8601 text; the fraction is written only when it is non-zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), None).when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+    # Cast to text, a time without a zone stays as it is; date_format would move it into the session's zone.
+    text = F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def selection_manifest(latest: DataFrame) -> DataFrame:

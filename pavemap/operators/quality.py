@@ -44,17 +44,21 @@ def _failed_checks(predictions: DataFrame):
         F.when(prediction_id(oid).isNull() | ~(oid.startswith("way/") | oid.startswith("relation/")),
                F.lit("bad_id")),
         F.when(~F.exists(tokens, lambda t: F.length(t) == 3), F.lit("no_country")),
-        F.when(ln.isNull() | F.isnan(ln) | (ln < 0), F.lit("bad_length")),
+        F.when(F.isnan(ln) | (ln < 0), F.lit("bad_length")),
         F.when(bad_class, F.lit("bad_class")),
         F.when(label_bad, F.lit("label_mismatch")),
     )
     return F.filter(checks, lambda r: r.isNotNull())
 
 
-def validation_failures(predictions: DataFrame) -> DataFrame:
-    """(source_file, osm_id, reason) for every failing check of every row."""
-    return predictions.select("source_file", "osm_id",
-                              F.explode(_failed_checks(predictions)).alias("reason"))
+def failing_rows(predictions: DataFrame) -> DataFrame:
+    """Whole rows that fail a check, with the array of their reasons."""
+    return predictions.withColumn("reasons", _failed_checks(predictions)).where(F.size("reasons") > 0)
+
+
+def validation_failures(failing: DataFrame) -> DataFrame:
+    """(source_file, osm_id, reason) for every failing check of every row of failing_rows()."""
+    return failing.select("source_file", "osm_id", F.explode("reasons").alias("reason"))
 
 
 def passes_validation(predictions: DataFrame) -> DataFrame:
@@ -175,20 +179,23 @@ def surface_tag_vocabulary(road_features: DataFrame) -> DataFrame:
 
 
 def unknown_surface_values(roads: DataFrame) -> DataFrame:
-    """Per country: tagged features, unknown surfaces and the top unknown value."""
-    feats = roads.where(F.col("surface").isNotNull()).dropDuplicates(["source_file", "fid"])
+    """Per country: tagged features, unknown surfaces and the top unknown value.
+
+    A country without tagged features has counts of 0 and a NULL share.
+    """
+    feats = roads.dropDuplicates(["source_file", "fid"])
     per_value = (
         feats.groupBy("country", "surface").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("known", surface_class(F.col("surface")).isNotNull())
+        .withColumn("known", F.col("surface").isNull() | surface_class(F.col("surface")).isNotNull())
     )
     unknown_rank = F.struct(-F.col("n"), F.col("surface"))
     return (
         per_value.groupBy("country")
-        .agg(F.sum("n").alias("tagged"),
+        .agg(F.coalesce(F.sum(F.when(F.col("surface").isNotNull(), F.col("n"))), F.lit(0)).alias("tagged"),
              F.coalesce(F.sum(F.when(~F.col("known"), F.col("n"))), F.lit(0)).alias("unknown"),
              F.min_by(F.when(~F.col("known"), F.col("surface")),
                       F.when(~F.col("known"), unknown_rank)).alias("top_unknown"))
-        .withColumn("share", F.col("unknown") / F.col("tagged"))
+        .withColumn("share", F.try_divide("unknown", "tagged"))
         .select("country", F.col("tagged").cast("bigint"), F.col("unknown").cast("bigint"), "share",
                 "top_unknown")
     )

@@ -52,12 +52,14 @@ def widen(rows: DataFrame, fixed=EXPORT_COLUMNS) -> DataFrame:
     """One column per distinct tag key, after the fixed columns, before geometry.
 
     The key list is schema-sized (distinct attribute names), computed with a
-    distributed distinct before the projection is built.
+    distributed distinct before the projection is built.  A key named like a
+    fixed column becomes `tag:<name>`.
     """
     keys = [r[0] for r in rows.select(F.explode(F.map_keys("tags")).alias("k")).distinct()
             .orderBy("k").collect()]
-    keys = [k for k in keys if k not in fixed and k not in ("country", "geometry")]
-    return rows.select("country", *fixed, *[F.col("tags")[k].alias(k) for k in keys], "geometry")
+    taken = {*fixed, "country", "geometry"}
+    tags = [F.col("tags")[k].alias(f"tag:{k}" if k in taken else k) for k in keys]
+    return rows.select("country", *fixed, *tags, "geometry")
 
 
 def enriched_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

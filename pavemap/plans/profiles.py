@@ -123,10 +123,11 @@ SELECT surface, COUNT(*) AS rows, {_classify('surface')} AS strict_class,
 FROM road_features WHERE surface IS NOT NULL GROUP BY surface"""
 
 UNKNOWN_SURFACE_VALUES_SQL = f"""
-WITH f AS (SELECT DISTINCT ON (source_file, fid) * FROM ({_ROAD_FILE_ROWS}) WHERE surface IS NOT NULL),
-v AS (SELECT country, surface, COUNT(*) AS n, {_classify('surface')} IS NULL AS unknown FROM f GROUP BY 1, 2)
-SELECT country, SUM(n)::BIGINT AS tagged, COALESCE(SUM(CASE WHEN unknown THEN n END), 0)::BIGINT AS unknown,
-       COALESCE(SUM(CASE WHEN unknown THEN n END), 0) / SUM(n) AS share,
+WITH f AS (SELECT DISTINCT ON (source_file, fid) * FROM ({_ROAD_FILE_ROWS})),
+v AS (SELECT country, surface, COUNT(*) AS n, surface IS NOT NULL AND {_classify('surface')} IS NULL AS unknown
+      FROM f GROUP BY 1, 2)
+SELECT country, COALESCE(SUM(n) FILTER (surface IS NOT NULL), 0)::BIGINT AS tagged, COALESCE(SUM(CASE WHEN unknown THEN n END), 0)::BIGINT AS unknown,
+       COALESCE(SUM(CASE WHEN unknown THEN n END), 0) / NULLIF(SUM(n) FILTER (surface IS NOT NULL), 0) AS share,
        arg_min(CASE WHEN unknown THEN surface END, CASE WHEN unknown THEN (-n, surface) END) AS top_unknown
 FROM v GROUP BY 1"""
 
@@ -201,10 +202,10 @@ def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every prediction row; write the clean rows and the quarantine."""
     preds = Tables(spark, data_dir).surface_predictions
     out = job_dir(spark, "prediction_validation", data_dir)
-    failures = Q.validation_failures(preds)
+    failing = Q.failing_rows(preds)
     write_table(Q.passes_validation(preds), os.path.join(out, "clean"))
-    write_table(failures, os.path.join(out, "quarantine"))
-    return spark.read.schema(failures.schema).parquet(os.path.join(out, "quarantine"))
+    write_table(failing, os.path.join(out, "quarantine"))
+    return Q.validation_failures(spark.read.schema(failing.schema).parquet(os.path.join(out, "quarantine")))
 
 
 def road_surface_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Functions that run inside tasks (file writers, format codecs) live in this
 package, so executors must be able to import it.  When it is not installed
-there, `ensure_on_executors` zips the package once per Spark context into the
-shared output folder and registers it with `addPyFile`.
+there, `ensure_on_executors` zips the package once per Spark context and hands it
+to the context with `addPyFile`.
 """
 
 import hashlib
 import os
+import tempfile
 import zipfile
 
 _SHIPPED = set()
@@ -41,12 +42,6 @@ def ensure_on_executors(spark) -> None:
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    from pavemap.plans.workspace import output_root
-
-    root = output_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        _SHIPPED.add(key)
-        return
-    local = root[len("file:"):] if root.startswith("file:") else root
-    sc.addPyFile(_package_zip(os.path.join(local, "pavemap", "_pyfiles")))
+    # The context copies the file to every executor, so it may lie on the driver's own disk.
+    sc.addPyFile(_package_zip(tempfile.mkdtemp(prefix="pavemap-")))
     _SHIPPED.add(key)

@@ -26,15 +26,22 @@ ZIP_LEVEL = 1
 
 
 def properties_json(fixed_cols, tags: Column = None) -> Column:
-    """JSON object of the fixed columns (NULL as null) followed by the tag entries."""
+    """JSON object of the fixed columns (NULL as null) followed by the tag entries.
+
+    A tag named like a fixed column is written as `tag:<name>`.
+    """
     fixed = F.to_json(F.struct(*[F.col(c) for c in fixed_cols]), JSON_OPTIONS)
     if tags is None:
         return fixed
-    extra = F.map_filter(tags, lambda k, v: ~k.isin(*fixed_cols))
-    extra_json = F.to_json(extra, JSON_OPTIONS)
-    merged = F.concat(F.regexp_replace(fixed, r"\}$", ""), F.lit(","),
-                      F.regexp_replace(extra_json, r"^\{", ""))
-    return F.when(F.size(extra) > 0, merged).otherwise(fixed)
+    plain = F.map_filter(tags, lambda k, v: ~k.isin(*fixed_cols))
+    clashing = F.transform_keys(F.map_filter(tags, lambda k, v: k.isin(*fixed_cols)),
+                                lambda k, v: F.concat(F.lit("tag:"), k))
+    merged = fixed
+    for extra in (plain, clashing):
+        joined = F.concat(F.regexp_replace(merged, r"\}$", ""), F.lit(","),
+                          F.regexp_replace(F.to_json(extra, JSON_OPTIONS), r"^\{", ""))
+        merged = F.when(F.size(extra) > 0, joined).otherwise(merged)
+    return merged
 
 
 def feature_line(props: Column, wkt: Column, decimals=6, feature_id: Column = None) -> Column:

@@ -8,6 +8,7 @@ adding to it.
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
@@ -38,9 +39,12 @@ def write_single_csv(df: DataFrame, path: str, order_by=None) -> None:
 
 
 def write_lists(df: DataFrame, base: str, list_col: str, value_col: str, names) -> None:
-    """One single-file CSV per list name, holding the sorted value column."""
+    """One single-file CSV per list name, holding the sorted value column.
+
+    A NULL entry is written as a quoted empty value, since a bare one is no row.
+    """
     for name in names:
-        part = df.where(df[list_col] == name).select(value_col)
+        part = df.where(df[list_col] == name).select(F.coalesce(df[value_col], F.lit("")).alias(value_col))
         write_single_csv(part, os.path.join(base, name), order_by=[value_col])
 
 
