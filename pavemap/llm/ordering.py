@@ -16,15 +16,20 @@ def placed(df, *order):
         "place", F.monotonically_increasing_id())
 
 
+def part_offsets(df, amount):
+    """(part, offset) of each partition that placed() made: the sum of `amount` in the partitions before it."""
+    parts = df.groupBy(F.expr(PART).alias("part")).agg(F.sum(amount).alias("total"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+
+
 def totals_before(df, amount):
     """Add `before`: the sum of `amount` over all rows with a smaller `place`.
 
     Sums run within the partitions that placed() made; only one row for each
     partition goes through a common window.
     """
-    parts = df.groupBy(F.expr(PART).alias("part")).agg(F.sum(amount).alias("total"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    offsets = part_offsets(df, amount)
     within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn("part", F.expr(PART)).join(offsets, "part").withColumn(
         "before", (F.col("offset") + F.coalesce(F.sum(amount).over(within), F.lit(0))).cast("long")).drop(

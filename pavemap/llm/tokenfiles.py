@@ -5,14 +5,15 @@ any file system:
 
 - `codes`: symbol, length.  Canonical codes follow from the lengths.
 - `blocks`: runs of whole documents in ascending id order.  Columns: place (rises
-  with the order), doc_ids and sizes (tokens of each document), n_tokens, payload
+  with the order), inside (tokens before it in its partition), doc_ids and sizes (tokens of each document), n_tokens, payload
   (code bits, in big-endian 64-bit words) and checkpoints (bit offsets of every
   64th token).  Each block decodes by itself.
 """
 
 import os
-import re
+import string
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +21,45 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from pavemap.llm.huffman import code_lengths, coder
-from pavemap.llm.ordering import placed, totals_before
+from pavemap.llm.ordering import PART, part_offsets, placed
 from pavemap.llm.store import stored
 from pavemap.llm.words import slices
 from pavemap.runtime import ensure_on_executors
 
-BLOCK_TOKENS = 65536
-MEMO = 1_000_000  # tokenised words that a worker process remembers, about 200 bytes each
+BLOCK_TOKENS = 1 << 18
+MEMO = 1_000_000  # tokenised pieces that a worker process remembers, about 200 bytes each; half as many whole words
 MARK = "\x01"
-SENTENCE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
+TOGETHER = 256  # words encoded in one call
+PUNCTUATION = string.punctuation.encode()
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition):
-    """The tokenizer and its words so far, kept for the tasks that follow in the same process."""
+    """The tokenizer, its words and its pieces so far, kept for the tasks that follow in the same process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition), {}, {}
 
 
 def _words(text):
-    """Words of a text as bytes, split and lower-cased as far as that can't change the ids, so that fewer differ."""
+    """Words of a text as bytes, lower-cased where that can't change the ids, so that fewer differ."""
     data = (text or "").encode()
-    if b"<|" not in data:  # a special token is written in lower case only
-        data = data.lower()
-    return SENTENCE_MARK.sub(b" ", data).split()
+    return (data if b"<|" in data else data.lower()).split()  # a special token is written in lower case only
+
+
+def _pieces(word):
+    """The word cut before its closing punctuation, if a letter or digit stands there; special tokens stay whole."""
+    stem = word.rstrip(PUNCTUATION)
+    if len(stem) < len(word) and b"<|" not in word and stem[-2:].decode(errors="ignore")[-1:].lower().isalnum():
+        return stem, word[len(stem):]
+    return (word,)
 
 
 def _encode_words(tokenizer, words, kind):
     """Ids of each word as bytes.  Words are encoded together, which is faster, with marks between them."""
-    marks = tokenizer.encode(MARK, add_special_tokens=False).ids
-    ids = np.array(tokenizer.encode(f" {MARK} ".join(words), add_special_tokens=False).ids, kind)
+    marks, ids = (e.ids for e in tokenizer.encode_batch_fast([MARK, f" {MARK} ".join(words)], add_special_tokens=False))
+    ids = np.array(ids, kind)
     cuts = np.flatnonzero(ids == marks[0])
     if len(marks) == 1 and len(cuts) == len(words) - 1:
         return [ids[a:b].tobytes() for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
@@ -68,16 +76,25 @@ def _tokenise(definition, end_id, kind):
     end = np.array([end_id], kind).tobytes()
 
     def run(batches):
-        tokenizer, known = _tokenizer(definition)
+        tokenizer, known, parts = _tokenizer(definition)
         for batch in slices(batches):
             texts = [_words(text) for text in batch.column(1).to_pylist()]
-            new = list({word for words in texts for word in words if word not in known})
-            if len(known) + len(new) > MEMO:
+            words = set().union(*texts)
+            new = words.difference(known)
+            if len(known) + len(new) > MEMO // 2:
                 known.clear()
-                new = list({word for words in texts for word in words})
-            for at in range(0, len(new), 4096):
-                some = new[at:at + 4096]
-                known.update(zip(some, _encode_words(tokenizer, [word.decode() for word in some], kind)))
+                new = words
+            cut = {word: _pieces(word) for word in new}
+            pieces = set(chain.from_iterable(cut.values()))
+            unseen = pieces.difference(parts)
+            if len(parts) + len(unseen) > MEMO:
+                parts.clear()
+                unseen = pieces
+            unseen = list(unseen)
+            for at in range(0, len(unseen), TOGETHER):
+                some = unseen[at:at + TOGETHER]
+                parts.update(zip(some, _encode_words(tokenizer, [piece.decode() for piece in some], kind)))
+            known.update((word, b"".join(map(parts.__getitem__, pieces))) for word, pieces in cut.items())
             ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return run
@@ -98,33 +115,34 @@ def _count(kind):
 def _encode(symbols, lengths, kind):
     width = np.dtype(kind).itemsize
 
-    def block(rows):
+    def block(rows, inside):
         code = coder(symbols, lengths)
         ids = [ids for _, _, ids in rows]
         tokens = np.frombuffer(b"".join(ids), kind)
         payload, checkpoints = code.encode(tokens)
-        return {"place": rows[0][1], "doc_ids": [r[0] for r in rows], "sizes": [len(i) // width for i in ids],
+        return {"place": rows[0][1], "inside": inside, "doc_ids": [r[0] for r in rows], "sizes": [len(i) // width for i in ids],
                 "n_tokens": len(tokens), "payload": payload, "checkpoints": checkpoints}
 
     def run(batches):
-        rows, size = [], 0
+        rows, size, inside = [], 0, 0
         for batch in slices(batches, "ids"):
             done = []
             for row in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "place", "ids"))):
                 if rows and size + len(row[2]) > width * BLOCK_TOKENS:
-                    done.append(block(rows))
+                    done.append(block(rows, inside))
+                    inside += size // width
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row[2])
             if done:
                 yield pa.RecordBatch.from_pylist(done, BLOCKS)
         if rows:
-            yield pa.RecordBatch.from_pylist([block(rows)], BLOCKS)
+            yield pa.RecordBatch.from_pylist([block(rows, inside)], BLOCKS)
     return run
 
 
-BLOCKS = pa.schema([("place", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-                    ("n_tokens", pa.int64()), ("payload", pa.binary()), ("checkpoints", pa.binary())])
+BLOCKS = pa.schema([("place", pa.int64()), ("inside", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                    ("sizes", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("payload", pa.binary()), ("checkpoints", pa.binary())])
 
 
 def _decode(symbols, lengths):
@@ -165,7 +183,8 @@ def write_tokens(docs, path, tokenizer_json, end_id=1, id_column="doc_id", text_
     symbols = used["symbol"].to_numpy().astype(np.uint32).tobytes()
     placed(ids, F.col("doc_id"), F.col("ids")).mapInArrow(
         _encode(symbols, lengths.tobytes(), kind),
-        "place long, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, checkpoints binary",
+        "place long, inside long, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, "
+        "checkpoints binary",
     ).write.parquet(f"{path}/blocks")
 
 
@@ -178,6 +197,8 @@ def read_tokens(spark, path):
     symbols = codes["symbol"].to_numpy().astype(np.uint32).tobytes()
     lengths = codes["length"].to_numpy().astype(np.uint8).tobytes()
     blocks = spark.read.parquet(f"{path}/blocks")
-    before = totals_before(blocks.select("place", "n_tokens"), "n_tokens").select("place", "before")
-    return blocks.join(before, "place").mapInArrow(
+    # One row for each partition that was written, so the blocks themselves aren't shuffled.
+    offsets = F.broadcast(part_offsets(blocks, "n_tokens"))
+    return blocks.withColumn("part", F.expr(PART)).join(offsets, "part").withColumn(
+        "before", F.col("offset") + F.col("inside")).mapInArrow(
         _decode(symbols, lengths), "doc_id long, start long, n_tokens long, ids binary")

@@ -254,7 +254,8 @@ def test_token_files_round_trip(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
-    texts = some_texts() + ["a \x01 b\x01", "<|endoftext|> it's", "<|ENDOFTEXT|> a", "So, x). It's. 3.5, ...\nA.", "É İ ΑΣ Σ"]
+    texts = some_texts() + ["a \x01 b\x01", "<|endoftext|> it's", "<|ENDOFTEXT|> a", "So, x). It's. 3.5, ...\nA.", "É İ ΑΣ Σ",
+                            "x²,, İ!! é## …,, ×!! =\u0338, b<|endoftext|>!"]
     with open(path, encoding="utf-8") as f:
         tokenfiles.write_tokens(documents(spark, texts), str(tmp_path / "ids"), f.read())
     start = 0
