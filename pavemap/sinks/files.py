@@ -10,24 +10,31 @@ the shared output location.
 """
 
 import os
+import re
 import uuid
 
 from pyarrow import fs as pafs
 
 
 def filesystem(path: str):
-    """(filesystem, path inside it) for a local path or URI."""
+    """(filesystem, path inside it) for a local path or URI.
+
+    Hadoop's names of S3 (s3a, s3n) are understood; an unsupported scheme raises an error.
+    """
     if "://" in path and not path.startswith("file://"):
-        return pafs.FileSystem.from_uri(path)
-    local = path[len("file://"):] if path.startswith("file://") else path
-    return pafs.LocalFileSystem(), os.path.abspath(local)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+    return pafs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
 
 
 def new_staging_dir(out_dir: str) -> str:
-    """A fresh staging folder beside the output folder, made by this run."""
-    fs, base = filesystem(out_dir)
-    staging = base.rstrip("/") + f".staging-{uuid.uuid4().hex[:12]}"
-    fs.create_dir(staging, recursive=True)
+    """A fresh staging folder beside the output folder, made by this run.
+
+    It keeps the scheme of out_dir, so that tasks write to the same filesystem.
+    """
+    place = out_dir if "://" in out_dir else filesystem(out_dir)[1]
+    staging = place.rstrip("/") + f".staging-{uuid.uuid4().hex[:12]}"
+    fs, path = filesystem(staging)
+    fs.create_dir(path, recursive=True)
     return staging
 
 
@@ -64,6 +71,7 @@ def commit_staged(out_dir: str, staging: str, names) -> None:
     """Move committed files from the run's staging folder into `out_dir`."""
     fs, base = filesystem(out_dir)
     fs.create_dir(base, recursive=True)
+    staged = filesystem(staging)[1]
     for name in names:
-        fs.move(f"{staging}/{name}", f"{base}/{name}")
-    fs.delete_dir(staging)
+        fs.move(f"{staged}/{name}", f"{base}/{name}")
+    fs.delete_dir(staged)

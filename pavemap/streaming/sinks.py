@@ -31,8 +31,9 @@ def publish_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     target = f"{base}/batch_id={batch_id}"
     if fs.get_file_info(target).type.name != "NotFound":
         return
-    tmp = f"{base}/_tmp-{batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(tmp)
+    name = f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    tmp = f"{base}/{name}"
     try:
         fs.move(tmp, target)
     except Exception:

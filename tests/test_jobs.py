@@ -12,6 +12,7 @@ from pavemap.operators.filestats import merged_stats
 from pavemap.operators.stats import country_stats
 from pavemap.plans import profiles, reports, upsert
 from pavemap.plans.enrichment import enriched
+from pavemap.sinks import files
 from pavemap.sinks.geojson import export_countries
 from pavemap.sources.roads import file_road_rows
 from pavemap.sources.tables import Tables
@@ -66,6 +67,38 @@ def test_upsert_merge_is_idempotent(spark, small):
     assert upsert.merge(spark, small, path) == 0
 
 
+def test_upsert_merges_a_second_delivery_under_the_same_names(spark, small):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    for name in os.listdir(small):
+        if name != "surface_predictions.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    fewer = spark.read.parquet(f"{small}/surface_predictions.parquet").where(F.rand(1) > 0.1)
+    fewer.write.parquet(f"{folder}/surface_predictions.parquet")
+    path = os.path.join(folder, "t")
+    upsert.initial_load(spark, small, path)
+    upsert.merge(spark, small, path)
+    assert upsert.merge(spark, folder, path) > 0
+    got, want = upsert.read_table(spark, path).drop("bucket"), enriched(spark, folder)
+    assert upsert.fingerprint(got.select(*want.columns), ["country"]).exceptAll(
+        upsert.fingerprint(want, ["country"])).count() == 0
+    assert got.count() == want.count()
+    assert upsert.merge(spark, folder, path) == 0
+
+
+def test_exports_accept_file_uris(spark, small):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    rows = enriched(spark, small)
+    manifest = export_countries(rows, f"file://{folder}/out", "p", max_features=50).collect()
+    assert sorted(os.listdir(f"{folder}/out")) == sorted(r.file_name for r in manifest)
+    assert os.listdir(folder) == ["out"]
+
+
+def test_staging_keeps_the_filesystem_of_the_target(tmp_path):
+    assert files.new_staging_dir(f"file://{tmp_path}/out").startswith(f"file://{tmp_path}/out.staging-")
+    with pytest.raises(Exception):
+        files.new_staging_dir("unknown://host/out")
+
+
 def test_file_statistics_skip_unreadable_parts(spark, small):
     folder = tempfile.mkdtemp(dir="/tmp")
     rows = enriched(spark, small)
