@@ -29,16 +29,23 @@ def _body(wkt: Column) -> Column:
     return F.regexp_extract(wkt, r"^[^(]*\((.*)\)\s*$", 1)
 
 
-def _parts(wkt: Column) -> Column:
-    """Array of point lists (`x y, x y`) of a (multi)line or point geometry."""
-    inner = F.regexp_replace(_body(wkt), r"^\s*\(+|\)+\s*$", "")
+def _inner(wkt: Column) -> Column:
+    """The body without the brackets around its first and last point."""
+    return F.regexp_replace(_body(wkt), r"^\s*\(+|\)+\s*$", "")
+
+
+def _split_parts(inner: Column) -> Column:
     return F.split(inner, r"\)\s*,\s*\(")
 
 
+def _parts(wkt: Column) -> Column:
+    """Array of point lists (`x y, x y`): the lines, points or rings of a geometry."""
+    return _split_parts(_inner(wkt))
+
+
 def normalise_wkt(wkt: Column, decimals: int = 6) -> Column:
     """Rewrite every coordinate rounded to `decimals` places in canonical spacing."""
     gtype = wkt_type(wkt)
-    multi = gtype.startswith("MULTI")
 
     def fmt_point(p):
         nums = F.split(F.trim(p), r"\s+")
@@ -47,9 +54,15 @@ def normalise_wkt(wkt: Column, decimals: int = 6) -> Column:
     def fmt_part(part):
         return F.array_join(F.transform(F.split(part, r"\s*,\s*"), fmt_point), ", ")
 
-    parts = F.transform(_parts(wkt), fmt_part)
-    body = F.when(multi, F.concat(F.lit("("), F.array_join(parts, "), ("), F.lit(")"))).otherwise(
-        F.array_join(parts, ", ")
+    def bracketed(parts):
+        return F.concat(F.lit("("), F.array_join(F.transform(parts, fmt_part), "), ("), F.lit(")"))
+
+    polygons = F.split(_inner(wkt), r"\)\s*\)\s*,\s*\(\s*\(")
+    body = (
+        F.when(gtype.isin("MULTILINESTRING", "POLYGON"), bracketed(_parts(wkt)))
+        .when(gtype == "MULTIPOLYGON", F.array_join(F.transform(
+            polygons, lambda p: F.concat(F.lit("("), bracketed(_split_parts(p)), F.lit(")"))), ", "))
+        .otherwise(F.array_join(F.transform(_parts(wkt), fmt_part), ", "))
     )
     has_body = wkt.contains("(")
     return F.when(wkt.isNull(), None).when(
@@ -123,12 +136,12 @@ def wkt_to_geojson_rounded(wkt: Column, decimals: int = 6) -> Column:
     first = F.element_at(parts, 1)
     coords = (
         F.when(gtype == "POINT", F.regexp_replace(first, r"^\[(.*)\]$", "$1"))
-        .when(gtype.isin("LINESTRING", "MULTIPOINT"), first)
+        .when(gtype == "LINESTRING", first)
         .when(gtype == "MULTILINESTRING", F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]")))
     )
     names = (F.when(gtype == "LINESTRING", "LineString").when(gtype == "MULTILINESTRING", "MultiLineString")
-             .when(gtype == "POINT", "Point").when(gtype == "MULTIPOINT", "MultiPoint"))
+             .when(gtype == "POINT", "Point"))
     simple = F.concat(F.lit('{"type":"'), names, F.lit('","coordinates":'), coords, F.lit("}"))
-    # Polygons keep the general (two-pass) path.
+    # Polygons and point lists take the general (two-pass) path.
     return F.when(wkt.isNull() | ~wkt.contains("("), None).when(
         names.isNotNull(), simple).otherwise(wkt_to_geojson(normalise_wkt(wkt, decimals)))

@@ -1,5 +1,6 @@
 """Column functions against plain-Python versions of the same rules."""
 
+import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -11,7 +12,7 @@ from pavemap.functions.globs import glob_to_regex
 from pavemap.functions.ids import prediction_id, road_id
 from pavemap.functions.timestamps import parse_catalog_time
 from pavemap.functions.vocab import PAVED, UNPAVED, loose_surface_class, surface_class
-from pavemap.functions.wkt import geojson_to_wkt, normalise_wkt, point_count, wkt_to_geojson
+from pavemap.functions.wkt import geojson_to_wkt, normalise_wkt, point_count, wkt_to_geojson, wkt_to_geojson_rounded
 
 
 def one_col(spark, values, expr, typ="string"):
@@ -142,3 +143,19 @@ def test_token_membership_agrees_with_bounded_regex(spark):
     for text, code, member in got:
         expected = re.search(rf"(?<![A-Z]){code}(?![A-Z])", text.upper()) is not None
         assert member == expected, (text, code)
+
+
+@pytest.mark.parametrize("wkt, normalised, coordinates", [
+    ("POLYGON((0 0,1.00000049 0, 1 1,0 0),(0.2 0.2, 0.3 0.2, 0.3 0.3, 0.2 0.2))",
+     "POLYGON ((0 0, 1 0, 1 1, 0 0), (0.2 0.2, 0.3 0.2, 0.3 0.3, 0.2 0.2))",
+     [[[0, 0], [1, 0], [1, 1], [0, 0]], [[0.2, 0.2], [0.3, 0.2], [0.3, 0.3], [0.2, 0.2]]]),
+    ("MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0), (2 2, 3 2, 3 3, 2 2)), ((5 5, 6 5, 6 6, 5 5)))",
+     "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0), (2 2, 3 2, 3 3, 2 2)), ((5 5, 6 5, 6 6, 5 5)))",
+     [[[[0, 0], [1, 0], [1, 1], [0, 0]], [[2, 2], [3, 2], [3, 3], [2, 2]]], [[[5, 5], [6, 5], [6, 6], [5, 5]]]]),
+    ("MULTIPOINT ((1 2), (3 4))", "MULTIPOINT (1 2, 3 4)", [[1, 2], [3, 4]]),
+])
+def test_nested_geometries_keep_their_structure(spark, wkt, normalised, coordinates):
+    row = spark.createDataFrame([(wkt,)], "w string").select(
+        normalise_wkt(F.col("w")), wkt_to_geojson_rounded(F.col("w"))).first()
+    assert row[0] == normalised
+    assert json.loads(row[1])["coordinates"] == coordinates
