@@ -1,6 +1,6 @@
 """Catalogue of the jobs, by name, for the command line."""
 
-from pavemap.plans import audit, backfill, catalog, enrichment, exports, ingest, profiles, reports, upsert
+from pavemap.plans import audit, backfill, catalog, enrichment, exports, ingest, profiles, refresh, reports, upsert
 
 JOBS = {
     "enrich_roads": enrichment.enrich_roads_job,
@@ -23,6 +23,10 @@ JOBS = {
     "unmatched_roads_by_country": reports.unmatched_roads_by_country,
     "country_stats_delta": reports.country_stats_delta,
     "pavedness_classifier": reports.pavedness_classifier,
+    "surface_grid_km": reports.surface_grid_km,
+    "prediction_label_refresh": refresh.prediction_label_refresh,
+    "prediction_length_repair": refresh.prediction_length_repair,
+    "backfill_exports": backfill.backfill_exports,
     "prediction_staging": profiles.prediction_staging,
     "prediction_country_tokens": profiles.prediction_country_tokens,
     "prediction_freshness": profiles.prediction_freshness,

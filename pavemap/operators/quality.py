@@ -66,16 +66,22 @@ def passes_validation(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.size(_failed_checks(predictions)) == 0)
 
 
+def _row_digest(rows: DataFrame):
+    """SHA-256 of a row's values as text: equal for copies, and all that a comparison needs to move."""
+    values = [(F.col(c) + F.lit(0.0) if t == "double" else F.col(c)).cast("string") for c, t in rows.dtypes]
+    return F.sha2(F.to_json(F.array(*values)), 256)
+
+
 def duplicate_prediction_ids(current: DataFrame) -> DataFrame:
     """Numeric ids carried by more than one current prediction row."""
-    cols = current.columns
-    with_id = current.withColumn("prediction_id", prediction_id(F.col("osm_id"))).where(
-        F.col("prediction_id").isNotNull())
-    per_row = with_id.groupBy("prediction_id", *cols).agg(F.count(F.lit(1)).alias("n"))
+    rows = current.select(prediction_id(F.col("osm_id")).alias("prediction_id"), id_kind(F.col("osm_id")).alias("kind"),
+                          _row_digest(current).alias("digest"))
     return (
-        per_row.groupBy("prediction_id")
+        rows.where(F.col("prediction_id").isNotNull())
+        .groupBy("prediction_id", "kind", "digest").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("prediction_id")
         .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-             F.sort_array(F.collect_set(id_kind(F.col("osm_id")))).alias("kinds"))
+             F.sort_array(F.collect_set("kind")).alias("kinds"))
         .where(F.col("rows") > 1)
     )
 
@@ -140,13 +146,12 @@ def prediction_confidence_agreement(current: DataFrame) -> DataFrame:
 
 def prediction_changes(original: DataFrame, updated: DataFrame) -> DataFrame:
     """Elements present once in both versions whose predicted class changed."""
-    def single(df):
-        distinct = df.distinct()
-        counts = distinct.groupBy("osm_id").agg(F.count(F.lit(1)).alias("n"),
-                                                F.first("pred_class").alias("pred_class"),
-                                                F.first("mean_timestamp").alias("mean_timestamp"),
-                                                F.first("country").alias("country"))
-        return counts.where(F.col("n") == 1).drop("n")
+    def single(rows):
+        # All rows of an element are copies exactly if the least and greatest digests agree.
+        kept = rows.select("osm_id", "country", "pred_class", "mean_timestamp", _row_digest(rows).alias("digest"))
+        return kept.groupBy("osm_id").agg(
+            F.min("digest").alias("low"), F.max("digest").alias("high"),
+            *[F.first(c).alias(c) for c in ("country", "pred_class", "mean_timestamp")]).where("low = high")
 
     o = single(original).select("osm_id", F.col("pred_class").alias("pred_class_original"),
                                 F.col("mean_timestamp").alias("mean_timestamp_original"))

@@ -5,6 +5,8 @@ class holding a large share of rows only adds work to the final merge of a
 few partial sums, never a large group in one task.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,3 +187,30 @@ def unmatched_roads_by_country(matched_distinct: DataFrame) -> DataFrame:
              F.count(F.when((F.col("bad") == 0) & (F.col("hit") == 0), 1)).alias("unmatched"))
         .withColumn("share_unmatched", (F.col("bad_id") + F.col("unmatched")) / F.col("roads"))
     )
+
+
+def grid_cell(coordinate: Column, size: str) -> Column:
+    """floor(coordinate / size) of a coordinate given as text, without binary rounding.
+
+    With size = steps / 10^places, the coordinate is shifted by that many places and
+    then divided as a whole number.
+    """
+    places = max(0, -Decimal(size).normalize().as_tuple().exponent)
+    steps = F.lit(int(Decimal(size).scaleb(places))).cast("long")
+    shifted = F.floor(coordinate.try_cast("decimal(28,20)") * F.lit(10 ** places)).cast("long")
+    return ((shifted - F.pmod(shifted, steps)) / steps).cast("int")
+
+
+def surface_grid_km(enriched: DataFrame, size: str = "0.1") -> DataFrame:
+    """Kilometres per surface class and grid cell of `size` degrees, by the first point of each road.
+
+    Rows without a point form the cell (NULL, NULL).
+    """
+    first_point = r"\(\s*([^\s(),]+)\s+([^\s(),]+)"
+    cells = enriched.select(
+        grid_cell(F.regexp_extract("geometry", first_point, 1), size).alias("cell_x"),
+        grid_cell(F.regexp_extract("geometry", first_point, 2), size).alias("cell_y"), DL, "osm_length")
+    paved, unpaved = F.col(DL) == "paved", F.col(DL) == "unpaved"
+    return cells.groupBy("cell_x", "cell_y").agg(
+        sum_km(paved).alias("paved_km"), sum_km(unpaved).alias("unpaved_km"),
+        sum_km(F.coalesce(~(paved | unpaved), F.lit(True))).alias("unknown_km"), F.count(F.lit(1)).alias("roads"))

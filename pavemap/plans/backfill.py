@@ -13,7 +13,7 @@ from pavemap.operators.enrich import ENRICHED_COLUMNS
 from pavemap.operators.stats import metric_aggs
 from pavemap.plans.enrichment import ENRICHED_ROADS_SQL, enriched, staged_predictions_sql
 from pavemap.plans.workspace import job_dir
-from pavemap.sinks.tables import read_back, write_single_csv, write_table
+from pavemap.sinks.tables import materialize, read_back, write_single_csv, write_table
 from pavemap.sources.predictions import stage_predictions
 from pavemap.sources.tables import Tables
 
@@ -62,6 +62,14 @@ SELECT lower(country) AS country,
 FROM e GROUP BY lower(country), origin"""
 
 
+BACKFILL_EXPORTS_SQL = f"""
+SELECT lower(country) AS country, format, 'pavemap_' || lower(country) || '_roadsurface_lines.' || format AS file_name,
+       COUNT(*) AS features
+FROM (SELECT country FROM ({BACKFILL_ROADS_SQL}) UNION ALL SELECT country FROM ({BACKFILL_USA_SQL})),
+     (VALUES ('geojson'), ('gpkg')) AS formats(format)
+GROUP BY country, format"""
+
+
 # --- plans -------------------------------------------------------------------
 
 def backfilled(spark: SparkSession, data_dir: str, mapping: dict = None,
@@ -72,23 +80,40 @@ def backfilled(spark: SparkSession, data_dir: str, mapping: dict = None,
     return backfill_rows(staged, t.osm_elements, mapping_frame(spark, mapping or DEFAULT_MAPPING))
 
 
-def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, mapping: dict, glob: str,
-                 prefix: str = "pavemap") -> DataFrame:
-    """Write the backfill table and per-country GeoJSON and GeoPackage files."""
+def export_backfill(rows: DataFrame, out_dir: str, prefix: str) -> DataFrame:
+    """Write each country's rows as a GeoJSON and a GeoPackage file; return (country, format, file_name, features)."""
     from pavemap.sinks.geojson import export_countries
     from pavemap.sinks.geopackage import export_geopackages
 
+    props = [c for c in BACKFILL_COLUMNS if c not in ("country", "geometry")]
+    written = {
+        "geojson": export_countries(rows, os.path.join(out_dir, "geojson"), prefix, zipped=False, prop_cols=props,
+                                    decimals=None),
+        "gpkg": export_geopackages(rows, os.path.join(out_dir, "gpkg"), prefix, zipped=False, prop_cols=props),
+    }
+    return reduce(DataFrame.unionByName, [
+        files.select("country", F.lit(kind).alias("format"), "file_name", "features") for kind, files in written.items()])
+
+
+def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, mapping: dict, glob: str,
+                 prefix: str = "pavemap") -> DataFrame:
+    """Write the backfill table and per-country GeoJSON and GeoPackage files."""
     plan = backfilled(spark, data_dir, mapping, glob)
     path = os.path.join(out_dir, "table")
     write_table(plan, path, partition_by=["country"])
     result = read_back(spark, path, plan)
-    props = [c for c in BACKFILL_COLUMNS if c not in ("country", "geometry")]
-    export_countries(result, os.path.join(out_dir, "geojson"), prefix, zipped=False, prop_cols=props,
-                     decimals=None)
-    export_geopackages(result, os.path.join(out_dir, "gpkg"), prefix, zipped=False, prop_cols=props)
+    export_backfill(result, out_dir, prefix)
     return result
 
 
+def backfill_exports(spark: SparkSession, data_dir: str, prefix: str = "pavemap") -> DataFrame:
+    """Export all backfilled countries, the USA included, and list the files written."""
+    rows = backfilled(spark, data_dir, DEFAULT_MAPPING, CURRENT_PREDICTIONS).unionByName(
+        backfilled(spark, data_dir, USA_MAPPING, ALL_PREDICTIONS))
+    out = job_dir(spark, "backfill_exports", data_dir)
+    return export_backfill(materialize(rows, os.path.join(out, "rows")), out, prefix)
+
+
 def backfill_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road rows for configured countries lacking an export (TJ, XK by default)."""
     return run_backfill(spark, data_dir, job_dir(spark, "backfill_roads", data_dir),

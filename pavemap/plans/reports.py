@@ -132,6 +132,19 @@ SELECT u.country, o.total_paved_length AS paved_original, u.total_paved_length A
 FROM u JOIN o ON u.country = o.country"""
 
 
+SURFACE_GRID_KM_SQL = _over_enriched(f"""
+SELECT CAST(floor(TRY_CAST(regexp_extract(geometry, '\\(\\s*([^\\s(),]+)\\s+([^\\s(),]+)', 1) AS DECIMAL(28, 18)) * 10) AS INTEGER)
+           AS cell_x,
+       CAST(floor(TRY_CAST(regexp_extract(geometry, '\\(\\s*([^\\s(),]+)\\s+([^\\s(),]+)', 2) AS DECIMAL(28, 18)) * 10) AS INTEGER)
+           AS cell_y,
+       {_km_if("combined_surface_DL_priority = 'paved'")} AS paved_km,
+       {_km_if("combined_surface_DL_priority = 'unpaved'")} AS unpaved_km,
+       {_km_if("combined_surface_DL_priority IS NULL OR combined_surface_DL_priority NOT IN ('paved', 'unpaved')")}
+           AS unknown_km,
+       COUNT(*) AS roads
+FROM e GROUP BY 1, 2""")
+
+
 # --- plans -------------------------------------------------------------------
 
 def _matched(spark, data_dir, distinct_roads=False):
@@ -222,3 +235,8 @@ def pavedness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = enriched(spark, data_dir)
     return label_unknown(train(rows), rows)
+
+
+def surface_grid_km(spark: SparkSession, data_dir: str, size: str = "0.1") -> DataFrame:
+    """Kilometres per surface class on a grid of `size` degrees, ready for mapping."""
+    return R.surface_grid_km(enriched(spark, data_dir), size)
