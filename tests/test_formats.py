@@ -178,3 +178,17 @@ def test_folder_listings_feed_the_same_operators(spark):
         prediction_files_in_store(spark, store), codes).collect()}
     assert inv == {"Africa/country=KE": ("KE", "ken"), "Africa/country=NA": ("NA", "nam"),
                    "Europe/country=XK": ("XK", None)}
+
+
+def test_kml_with_schema_fields_and_without_numeric_ids(spark, tmp_path):
+    # Made-up file in the form that common GIS tools export.
+    placemark = """<Placemark id="roads.{n}"><ExtendedData><SchemaData schemaUrl="#roads">
+      <SimpleData name="osm_id">{n}7</SimpleData><SimpleData name="highway">track</SimpleData>
+      <SimpleData name="width">3</SimpleData></SchemaData></ExtendedData>
+      <LineString><coordinates>1.5,2.5 3.5,4.5</coordinates></LineString></Placemark>"""
+    (tmp_path / B).write_text(
+        '<?xml version="1.0" encoding="utf-8"?><kml xmlns="http://www.opengis.net/kml/2.2"><Document><Folder>'
+        + "".join(placemark.format(n=n) for n in (1, 2)) + "</Folder></Document></kml>")
+    got = sorted(tuple(r) for r in read_kml_roads(spark, str(tmp_path)).select(
+        "source_file", "fid", "osm_id", "highway", "surface", F.col("tags")["width"], "geometry").collect())
+    assert got == [(B, n, f"{n}7", "track", None, "3", "LINESTRING (1.5 2.5, 3.5 4.5)") for n in (1, 2)]
