@@ -4,6 +4,8 @@ Documents that pass the fixed limits are compared with others of their language
 source.  A minimum-covariance-determinant estimate, the mean and covariance of the
 most central three quarters of the group, says what is usual there, unswayed by
 the outliers themselves.  Documents far from it by Mahalanobis distance are rejected.
+A group too small for an estimate of its own is judged by that of its language over all
+sources, or else by that of all documents.
 """
 
 import numpy as np
@@ -27,6 +29,7 @@ CORE_FACTOR = 1.412  # makes the covariance of the central 75% of a 5-dimensiona
 CUTOFF = 30.86  # 0.99999 quantile of chi-square with 5 degrees of freedom
 STEPS = 4
 MIN_GROUP = 50
+EVERYTHING = "*"
 
 
 def _per_row(flags, offsets):
@@ -83,9 +86,18 @@ def _measure(batches):
             [*[batch.schema.names[i] for i in keep], *STATS])
 
 
-def _group_key():
-    """One text for language and source; null differs from every value."""
-    return F.concat(*[F.coalesce(F.concat(F.lit("="), F.col(c), F.lit("\n")), F.lit("-\n")) for c in ("lang", "source")])
+def _group_key(*columns):
+    """One text for the values of these columns; null differs from every value."""
+    return F.concat(*[F.coalesce(F.concat(F.lit("="), F.col(c), F.lit("\n")), F.lit("-\n")) for c in columns])
+
+
+def _judges(rows):
+    """(own, group): the group whose estimate judges the documents of each language and source."""
+    sizes = stored(rows.groupBy("own", "language").agg(F.count("*").alias("size")), "sizes")
+    languages = sizes.groupBy("language").agg(F.sum("size").alias("language_size"))
+    group = F.when(F.col("size") >= MIN_GROUP, F.col("own")).when(
+        F.col("language_size") >= MIN_GROUP, F.col("language")).otherwise(F.lit(EVERYTHING))
+    return stored(sizes.join(languages, "language").select("own", group.alias("group")), "judges")
 
 
 def _inverse(batches):
@@ -125,12 +137,14 @@ def judge(docs):
     line), n_repeat_words (words in 5-word windows that occur twice or more in the
     text), base_failed (under 10 words, or over 20% repeated words), distance
     (squared Mahalanobis distance; null if base_failed) and kept.  Null language
-    or source counts as a value.  Groups of fewer than 50 documents give no estimate and keep
-    what passes the fixed limits.
+    or source counts as a value.  Where fewer than 50 documents of a language and source pass
+    the fixed limits, they are compared with all of their language, and where these are fewer
+    than 50 too, with all documents.
     """
     ensure_on_executors(docs.sparkSession)
-    texts = docs.select("doc_id", _group_key().alias("group"), "text")
-    stats = texts.mapInArrow(_measure, "doc_id long, group string, " + ", ".join(f"{s} long" for s in STATS))
+    texts = docs.select("doc_id", _group_key("lang", "source").alias("own"),
+                        F.concat(F.lit(EVERYTHING), _group_key("lang")).alias("language"), "text")
+    stats = texts.mapInArrow(_measure, "doc_id long, own string, language string, " + ", ".join(f"{s} long" for s in STATS))
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     stats = stored(stats.withColumns({
@@ -138,21 +152,26 @@ def judge(docs):
         "f_symbols": F.sqrt(F.col("n_symbols") / chars), "f_lines": F.sqrt(F.col("n_dup_lines") / words),
         "f_repeats": F.sqrt(F.col("n_repeat_words") / words)}), "stats")
     names = list(FEATURES)
-    rows = stats.where("not base_failed").select("group", *names)
-
-    # Start from the rows that are central in every single feature, then move to the most central by distance.
-    middle = rows.groupBy("group").agg(F.count("*").alias("size"), *[
-        F.percentile_approx(f, [0.1, 0.9]).alias(f"q_{f}") for f in names]).where(F.col("size") >= MIN_GROUP)
-    middle = stored(middle, "middle")
-    start = rows.join(middle, "group")
-    for f in names:
-        start = start.where(F.col(f).between(F.col(f"q_{f}")[0], F.col(f"q_{f}")[1]))
+    passed = stats.where("not base_failed")
+    judges = _judges(passed)
+    # A document counts in each group that it belongs to and that judges any.
+    rows = passed.select(F.explode(F.array("own", "language", F.lit(EVERYTHING))).alias("group"), *names).join(
+        judges.select("group").distinct(), "group", "left_semi")
+
+    # Start from the rows that are central in most features, as a rule in all, then move to the most central by distance.
+    middle = stored(rows.groupBy("group").agg(*[
+        F.percentile_approx(f, [0.1, 0.9]).alias(f"q_{f}") for f in names]), "middle")
+    outside = sum((~F.col(f).between(F.col(f"q_{f}")[0], F.col(f"q_{f}")[1])).cast("int") for f in names)
+    placed = rows.join(middle, "group").select("group", *names, outside.alias("outside"))
+    # Stored, these few rows can be broadcast, and a large group isn't brought together in one task.
+    least = stored(placed.groupBy("group").agg(F.min("outside").alias("least")), "least")
+    start = placed.join(least, "group").where("outside = least")
     estimate = _estimate(start, names)
     for _ in range(STEPS):
         measured = rows.join(estimate, "group").withColumn("distance", _distance(names))
-        core = measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("edge"))
+        core = stored(measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("edge")), "core")
         estimate = _estimate(measured.join(core, "group").where("distance <= edge"), names)
-    judged = stats.join(estimate, "group", "left").withColumn(
+    judged = stats.join(judges, "own", "left").join(estimate, "group", "left").withColumn(
         "distance", F.when(~F.col("base_failed"), _distance(names)))
     return judged.select("doc_id", *STATS, "base_failed", "distance", (
-        ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)).alias("kept"))
+        ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).alias("kept"))

@@ -203,6 +203,18 @@ def test_quality_statistics_and_outliers(spark):
     assert not got[300 * 3].kept and all(got[i * 3].kept for i in range(300))
 
 
+@pytest.mark.parametrize("languages,sources,n", [(1, 60, 300), (60, 1, 300), (2, 2, 20)])
+def test_quality_of_small_groups_is_judged_too(spark, languages, sources, n):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(WORDS) + str(rng.randrange(999)) for _ in range(rng.randrange(40, 90))) for _ in range(n)]
+    texts.append(" ".join(w + "$$$" for w in texts[0].split()))
+    docs = documents(spark, texts).withColumns({
+        "lang": (F.col("n") % languages).cast("string"), "source": (F.col("n") % sources).cast("string")})
+    got = pairs(quality.judge(docs))
+    assert all(row.distance is not None for row in got.values())
+    assert [i for i, row in got.items() if not row.kept] == [n * 3]
+
+
 def test_token_counts_equal_full_search():
     scores = {"▁a": -1.0, "a": -1.5, "ab": -2.0, "b": -1.0, "▁ab": -2.0, "bab": -2.5, "é": -1.0}
     counter = tokencounts.Counter(scores)
