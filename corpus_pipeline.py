@@ -26,10 +26,14 @@ def keep_languages(spark, docs, data_dir):
 
 
 def drop_near_duplicates(spark, docs, data_dir):
-    """Keep one document, that of the smallest id, of each group with similar 5-word shingles."""
+    """Keep one document, that of the smallest id, of each group with similar 5-word shingles.
+
+    Of the repeated rows of a document, one is kept.
+    """
     groups = jaccard.jaccard_components(docs, shingle=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    return docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct("source", "lang", "n_chars", "text")).alias("row")).select("doc_id", "row.*").select(COLUMNS)
 
 
 def drop_contaminated(spark, docs, data_dir):
@@ -40,11 +44,16 @@ def drop_contaminated(spark, docs, data_dir):
     return docs.join(bad, "doc_id", "left_anti").select(COLUMNS)
 
 
+def _numbered(docs):
+    """Number the rows of each id, so that repeated rows can be joined one to one."""
+    return docs.withColumn("row", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
+
+
 def mix_sources(spark, docs, data_dir):
     """Repeat or leave out documents so that each source reaches its share of all words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-                                                  ).select(COLUMNS)
+    copies = _numbered(mixing.mix(docs).select("doc_id", "copies")).where("copies > 0")
+    return _numbered(docs.select(COLUMNS)).join(copies, ["doc_id", "row"]).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(COLUMNS)
 
 
 def shard(spark, docs, data_dir):
@@ -52,9 +61,8 @@ def shard(spark, docs, data_dir):
 
     Returns the documents with shard and slot, their position in the shard.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    places = shards.hilbert_shards(docs).select("doc_id", "shard", "slot").withColumn("copy", copy)
-    return docs.select(COLUMNS).withColumn("copy", copy).join(places, ["doc_id", "copy"]).drop("copy")
+    places = _numbered(shards.hilbert_shards(docs).select("doc_id", "shard", "slot"))
+    return _numbered(docs.select(COLUMNS)).join(places, ["doc_id", "row"]).drop("row")
 
 
 STAGES = [
