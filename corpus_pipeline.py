@@ -13,12 +13,21 @@ from pavemap.llm.store import stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_languages(spark, docs, data_dir):
-    """Drop documents in no language (no text or no letters); fill in missing language labels.
+def _own_ids(docs):
+    """Let each id stand for one text, as later stages follow documents by their id.
 
-    Later stages follow documents by their id, so rows without one go too.
+    Rows without an id, and those whose id also stands for another text, get one made from their text.
     """
-    docs = docs.where("doc_id is not null")
+    text = F.xxhash64("text")
+    shared = stored(docs.where("doc_id is not null and text is not null").groupBy("doc_id").agg(
+        F.min(text).alias("first"), F.max(text).alias("last")).where("first <> last").select("doc_id", "first"), "shared")
+    made = F.when(F.col("doc_id").isNull(), text).when(text != F.col("first"), F.xxhash64("text", "doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn("doc_id", F.coalesce(made, "doc_id")).drop("first")
+
+
+def keep_languages(spark, docs, data_dir):
+    """Drop documents in no language (no text or no letters); fill in missing language labels."""
+    docs = _own_ids(docs)
     model = language.learn(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
     found = language.identify(docs.withColumn("body", F.col("text")), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(

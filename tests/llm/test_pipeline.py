@@ -1,10 +1,11 @@
-"""Stages of the corpus pipeline on repeated rows.  All texts are made up."""
+"""Stages of the corpus pipeline on repeated rows and rows without ids.  All texts are made up."""
 
 import random
 from collections import Counter
 
 import corpus_pipeline as pipeline
 from pavemap.llm import mixing
+from pavemap.llm.store import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +35,14 @@ def test_each_stage_keeps_repeated_rows_apart(spark, tmp_path):
         taken[r.doc_id] += r.copies
     assert ids(pipeline.mix_sources, docs) == +taken
     assert ids(pipeline.shard, docs) == repeated
+
+
+def test_rows_without_an_id_of_their_own_are_kept(spark, tmp_path):
+    some = texts(6)
+    ids = [None, None, 1, 1, 1, 2]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in zip(ids, some)] + [(None, some[0], "en", "a", 9)],
+                                 SCHEMA)
+    named = stored(pipeline.keep_languages(spark, docs, str(tmp_path)), "stage")
+    found = {(r.doc_id, r.text) for r in named.collect()}
+    assert len(found) == len({i for i, _ in found}) == 6 and {1, 2} < {i for i, _ in found}
+    assert sorted(r.text for r in pipeline.drop_near_duplicates(spark, named, str(tmp_path)).collect()) == sorted(some)
