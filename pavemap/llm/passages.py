@@ -9,7 +9,8 @@ All strings of that length are compared, in three steps:
    their anchor also occurs in other stretches: these may share some of their strings.
 3. Those few stretches are brought together by anchor.  Merging the Burrows-Wheeler
    transforms of shards of them gives the intervals of equal strings, of which all but the
-   earliest are repeats.
+   earliest are repeats.  Where an anchor has too many stretches for one merge, parts of them
+   are merged first, and the earliest occurrences left in the parts are compared by hash.
 """
 
 import numpy as np
@@ -24,6 +25,7 @@ from pavemap.runtime import ensure_on_executors
 
 GRAM = 40
 MERGE_BYTES = 64_000  # merges this small run in the processor's cache; an anchor with more bytes makes a larger one
+ANCHOR_BYTES = 1_000_000  # an anchor with more bytes is merged in parts of about this size
 SHARDS = 2
 
 
@@ -73,21 +75,37 @@ def _stretches(length):
     return run
 
 
+PIECE = {"key": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "bytes": pa.binary(), "split": pa.bool_()}
+
+
+def split_anchors(stretches, length, most):
+    """File the stretches of an anchor with more than `most` bytes under several keys; `split` tells which these are.
+
+    `crowded` must be true for all stretches of such an anchor.
+    """
+    large = stored(stretches.where("crowded").groupBy("key").agg(F.sum(F.col("n") + (length - 1)).alias("size")).where(
+        F.col("size") > most), "anchors")
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("size") / most))
+    return stretches.join(large, "key", "left").withColumn("split", F.col("size").isNotNull()).withColumn(
+        "key", F.when(F.col("split"), F.xxhash64("key", part)).otherwise(F.col("key"))).drop("size", "crowded")
+
+
 def _cut(length):
     def run(batches):
         for batch in batches:
             texts, parts = batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()
-            rows = [(p["key"], doc, p["start"], text[p["start"]:p["start"] + p["n"] - 1 + length])
+            rows = [(p["key"], doc, p["start"], text[p["start"]:p["start"] + p["n"] - 1 + length], p["split"])
                     for doc, text, some in zip(batch.column(0).to_pylist(), texts, parts) for p in some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())],
-                ["key", "doc_id", "start", "bytes"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(PIECE), PIECE.values())], [*PIECE])
     return run
 
 
-def repeated_strings(docs, starts, texts, length):
-    """Runs (doc, start, n) of string starts of which an equal string starts earlier, among these stretches."""
+def repeated_strings(docs, starts, texts, split, length):
+    """Runs (doc, start, n) of string starts of which an equal string starts earlier, among these stretches.
+
+    Also returns (doc, start, hash) of each other string in the stretches marked by `split`.
+    """
     shards, size, members = [], 0, []
     target = sum(map(len, texts)) // SHARDS + 1
     for text in texts:
@@ -111,18 +129,26 @@ def repeated_strings(docs, starts, texts, length):
     again = np.zeros(len(order), bool)
     again[order[1:]] = interval[order[1:]] == interval[order[:-1]]
     found = np.sort(positions[again])
-    if not len(found):
-        return found, found, found
-    first = np.flatnonzero(np.concatenate([[True], np.diff(found) != 1]))
-    return (docs[owner[found[first]]], starts[owner[found[first]]] + inside[found[first]],
-            np.diff(np.append(first, len(found))))
+    first = np.flatnonzero(np.diff(found, prepend=-2) != 1)
+    runs = docs[owner[found[first]]], starts[owner[found[first]]] + inside[found[first]], np.diff(np.append(first, len(found)))
+    others = whole & split[owner]
+    others[found] = False
+    at = np.flatnonzero(others)
+    if not len(at):
+        return runs, (at, at, at)
+    return runs, (docs[owner[at]], starts[owner[at]] + inside[at], span_hashes(np.concatenate(shards), at, at + length))
 
 
 def _compare(length):
     def settle(parts):
         table = pa.Table.from_batches(parts)
-        runs = repeated_strings(table["doc_id"].to_numpy(), table["start"].to_numpy(), table["bytes"].to_pylist(), length)
-        return pa.RecordBatch.from_arrays([pa.array(r.astype(np.int64)) for r in runs], ["doc_id", "start", "n"])
+        runs, others = repeated_strings(table["doc_id"].to_numpy(), table["start"].to_numpy(), table["bytes"].to_pylist(),
+                                        table["split"].to_numpy(), length)
+        doc, start = (np.concatenate([runs[k], others[k]]).astype(np.int64) for k in range(2))
+        n = np.concatenate([runs[2], np.ones(len(others[0]))]).astype(np.int64)
+        string = pa.concat_arrays([pa.nulls(len(runs[0]), pa.int64()), pa.array(others[2].view(np.int64))])
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(n), string],
+                                          ["doc_id", "start", "n", "string"])
 
     def run(batches):
         parts, size = [], 0
@@ -163,7 +189,7 @@ def _remove(length):
     return run
 
 
-def remove_repeats(docs, length=100):
+def remove_repeats(docs, length=100, anchor_bytes=ANCHOR_BYTES):
     """Cut out of every text (doc_id, text) the bytes of repeated strings of `length` bytes (an even number).
 
     A string is repeated if an equal one starts earlier: in a document of smaller
@@ -181,15 +207,21 @@ def remove_repeats(docs, length=100):
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = stretches.withColumns({
         "again": F.col("later") | F.coalesce(F.lag("stretch").over(order) == F.col("stretch"), F.lit(False)),
-        "shared": ~F.col("later") & (F.min("stretch").over(everything) != F.max("stretch").over(everything))})
-    marked = stored(marked.where("again or shared").select("key", "doc_id", "start", "n", "again"), "stretches")
+        "shared": ~F.col("later") & (F.min("stretch").over(everything) != F.max("stretch").over(everything)),
+        "crowded": F.count("*").over(everything) * (2 * length) > anchor_bytes})
+    marked = stored(marked.where("again or shared").select(
+        "key", "doc_id", "start", "n", "again", "crowded"), "stretches")
 
-    unsettled = marked.where("not again").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "start", "n")).alias("parts"))
+    unsettled = split_anchors(marked.where("not again"), length, anchor_bytes).groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "start", "n", "split")).alias("parts"))
     pieces = known.join(unsettled, "doc_id").mapInArrow(
-        _cut(length), "key long, doc_id long, start long, bytes binary")
-    partial = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _compare(length), "doc_id long, start long, n long")
+        _cut(length), "key long, doc_id long, start long, bytes binary, split boolean")
+    compared = stored(pieces.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _compare(length), "doc_id long, start long, n long, string long"), "compared")
+    # Of each string in a split anchor, every part has left one occurrence at most.
+    turn = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "start"))
+    later = compared.where("string is not null").withColumn("turn", turn).where("turn > 1")
+    partial = compared.where("string is null").select("doc_id", "start", "n").union(later.select("doc_id", "start", "n"))
     runs = marked.where("again").select("doc_id", "start", "n").union(partial).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("runs"))
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(

@@ -93,9 +93,13 @@ def test_decontamination_equals_direct_search(spark):
         assert (found.n_words, found.n_hit, found["items"]) == (len(words), len(hit), sorted(names))
 
 
-def test_repeated_passages_equal_direct_search(spark):
+@pytest.mark.parametrize("anchor_bytes", [passages.ANCHOR_BYTES, 2000])
+def test_repeated_passages_equal_direct_search(spark, anchor_bytes):
     seen, want = set(), {}
-    docs = documents(spark)
+    rng = random.Random(6)
+    line = "".join(rng.choices("abcdefgh", k=90))
+    around = ["".join(rng.choices("xyz", k=60)) for _ in range(200)]
+    docs = documents(spark, some_texts() + [a[:30] + line + a[30:] for a in around])
     for row in docs.orderBy("doc_id").collect():
         data = (row.text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -104,10 +108,18 @@ def test_repeated_passages_equal_direct_search(spark):
                 gone[i:i + 100] = True
             seen.add(data[i:i + 100])
         want[row.doc_id] = bytes(np.frombuffer(data, np.uint8)[~gone]), int(gone.sum())
-    got = passages.remove_repeats(docs, 100).collect()
+    got = passages.remove_repeats(docs, 100, anchor_bytes).collect()
     assert {r.doc_id: (bytes(r.kept), sum(s.length for s in r.spans)) for r in got} == want
 
 
+def test_stretches_of_a_frequent_anchor_are_merged_in_parts(spark):
+    rows = [(7, i, 0, 1, True) for i in range(1000)] + [(8, i, 5, 1, True) for i in range(9)]
+    table = spark.createDataFrame(rows, "key long, doc_id long, start long, n long, crowded boolean")
+    found = passages.split_anchors(table, 100, 10_000).collect()
+    assert len(found) == len(rows) and max(Counter(r.key for r in found).values()) < 200
+    assert {r.key for r in found if not r.split} == {8}
+
+
 def test_merged_transform_sorts_all_suffixes():
     rng = np.random.default_rng(3)
     parts = [np.append(rng.integers(97, 99, n), 255).astype(np.uint8) for n in (40, 1, 90)]
