@@ -43,9 +43,16 @@ def _tokenizer(definition):
 
 
 def _words(text):
-    """Words of a text as bytes, lower-cased where that can't change the ids, so that fewer differ."""
+    """Words of a text as bytes, lower-cased where that can't change the ids, so that fewer differ.
+
+    Other words than ASCII ones stay as written: some marks combine with a small letter only, as in J and U+030C.
+    """
     data = (text or "").encode()
-    return (data if b"<|" in data else data.lower()).split()  # a special token is written in lower case only
+    if b"<|" in data:  # a special token is written in lower case only
+        return data.split()
+    if data.isascii():
+        return data.lower().split()
+    return [word.lower() if word.isascii() else word for word in data.split()]
 
 
 def _pieces(word):
