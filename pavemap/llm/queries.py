@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from pavemap.llm import chat, decontaminate, jaccard, language, mixing, passages, quality, shards, tokencounts, tokenfiles
+from pavemap.llm import (chat, decontaminate, infill, jaccard, language, mixing, passages, personal, quality, shards,
+                         tokencounts, tokenfiles)
 from pavemap.plans.workspace import output_root
 
 
@@ -88,3 +89,26 @@ def document_token_ids(spark, data_dir, tokenizer_file=None):
     target = f"{output_root(spark).rstrip('/')}/pavemap/corpus/tokens-{uuid.uuid4().hex}"
     tokenfiles.write_tokens(_table(spark, data_dir, "documents"), target, definition)
     return tokenfiles.read_tokens(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infill_texts(spark, data_dir):
+    """Rearrange documents for fill-in-the-middle training; return checksums of the texts and of what they restore to."""
+    found = infill.rearrange(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(infill.restored().cast("binary"), 256).alias("restored_sha256"))
+
+
+def personal_data(spark, data_dir):
+    """List the spans of personal data in every document, counting those that follow a fixed pattern."""
+    found = personal.find_spans(_table(spark, data_dir, "documents"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.BASE_KINDS),
+                        F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        written(F.concat("base", "added")).alias("spans"))
