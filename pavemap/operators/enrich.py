@@ -122,8 +122,11 @@ def match_exploded(roads: DataFrame, preds: DataFrame, hot_key_rows: int = HOT_K
     return joined.where(~unmatched_copy).drop("_salt", "_p_salt", "_road_salts")
 
 
-def fuse(matched: DataFrame, covered: DataFrame) -> DataFrame:
-    """Fused labels and output columns; `covered` lists countries with predictions."""
+def fuse(matched: DataFrame, covered: DataFrame, also=()) -> DataFrame:
+    """Fused labels and output columns; `covered` lists countries with predictions.
+
+    `also` names road columns to keep after the others.
+    """
     flagged = matched.join(covered.withColumn("covered", F.lit(True)), "country", "left")
     cov = F.coalesce(F.col("covered"), F.lit(False))
     osm_class = F.coalesce(F.col("p_osm_surface_class"), surface_class(F.col("surface")))
@@ -157,9 +160,10 @@ def fuse(matched: DataFrame, covered: DataFrame) -> DataFrame:
         F.col("p_n_of_predictions_used").alias("n_of_predictions_used"),
         "tags",
         "geometry",
+        *also,
     )
 
 
-def enrich_roads(roads: DataFrame, staged: DataFrame) -> DataFrame:
+def enrich_roads(roads: DataFrame, staged: DataFrame, also=()) -> DataFrame:
     """Every road row joined to its predictions, with fused surface labels."""
-    return fuse(match_roads(roads, staged), covered_countries(staged))
+    return fuse(match_roads(roads, staged), covered_countries(staged), also)

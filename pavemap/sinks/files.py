@@ -9,6 +9,7 @@ URI PyArrow understands (HDFS, S3, GCS), since executors write directly to
 the shared output location.
 """
 
+import datetime
 import os
 import re
 import uuid
@@ -75,3 +76,36 @@ def commit_staged(out_dir: str, staging: str, names) -> None:
     for name in names:
         fs.move(f"{staged}/{name}", f"{base}/{name}")
     fs.delete_dir(staged)
+
+
+RUN_NAME = re.compile(r"run-[0-9]{20}-[0-9a-f]{8}")
+FINISHED = "_SUCCESS"
+
+
+def new_run(folder: str) -> str:
+    """A new folder for the files of one run of an export; readers don't see it before finish_run().
+
+    Files of different runs never lie together, so a run that wrote fewer files, or stopped halfway, leaves
+    nothing behind that a reader could take for current.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    run = f"{folder.rstrip('/')}/run-{now}-{uuid.uuid4().hex[:8]}"
+    fs, path = filesystem(run)
+    fs.create_dir(path, recursive=True)
+    return run
+
+
+def finish_run(run: str) -> None:
+    """Make the run current, by an empty file as Spark writes it."""
+    fs, path = filesystem(run)
+    fs.open_output_stream(f"{path}/{FINISHED}", compression=None).close()
+
+
+def latest_run(folder: str) -> str | None:
+    """Folder of the newest finished run, or None.  Older ones may be deleted once nobody reads them."""
+    fs, path = filesystem(folder)
+    found = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    for name in sorted((f.base_name for f in found if RUN_NAME.fullmatch(f.base_name)), reverse=True):
+        if fs.get_file_info(f"{path}/{name}/{FINISHED}").type == pafs.FileType.File:
+            return f"{folder.rstrip('/')}/{name}"
+    return None

@@ -24,6 +24,8 @@ MANIFEST_SCHEMA = "country string, part int, file_name string, features bigint"
 # than the default 6 for a modestly larger file.
 ZIP_LEVEL = 1
 
+WGS84 = "EPSG:4326"
+
 
 def properties_json(fixed_cols, tags: Column = None) -> Column:
     """JSON object of the fixed columns (NULL as null) followed by the tag entries.
@@ -54,9 +56,10 @@ def feature_line(props: Column, wkt: Column, decimals=6, feature_id: Column = No
     return F.concat(head, F.lit('"properties":'), props, F.lit(',"geometry":'), gj, F.lit("}"))
 
 
-def _header(name: str) -> str:
+def _header(name: str, crs: str) -> str:
+    urn = "urn:ogc:def:crs:OGC:1.3:CRS84" if crs in (None, WGS84) else f"urn:ogc:def:crs:EPSG::{crs.split(':')[1]}"
     return ('{"type":"FeatureCollection","name":"' + name + '",'
-            '"crs":{"type":"name","properties":{"name":"urn:ogc:def:crs:OGC:1.3:CRS84"}},'
+            '"crs":{"type":"name","properties":{"name":"' + urn + '"}},'
             '"features":[\n')
 
 
@@ -68,7 +71,7 @@ def _file_writer(staging: str, zipped: bool):
         attempt = task_attempt_tag()
         state = {"name": None, "out": None, "zip": None, "member": None, "n": 0, "key": None}
 
-        def open_file(name, key):
+        def open_file(name, key, crs):
             final = f"{base}/{name}.zip" if zipped else f"{base}/{name}"
             out = AtomicFile(fs, final, attempt)
             state.update(name=name, out=out, n=0, key=key)
@@ -80,7 +83,7 @@ def _file_writer(staging: str, zipped: bool):
             else:
                 sink = out.stream
             stem = name.rsplit(".", 1)[0]
-            sink.write(_header(stem).encode())
+            sink.write(_header(stem, crs).encode())
 
         def sink():
             return state["member"] if zipped else state["out"].stream
@@ -102,6 +105,7 @@ def _file_writer(staging: str, zipped: bool):
                 countries = batch.column("country").to_pylist()
                 parts = batch.column("part").to_pylist()
                 lines = batch.column("line").to_pylist()
+                systems = batch.column("crs").to_pylist()
                 i = 0
                 while i < len(names):
                     # Rows arrive sorted by file: write each run of one file at once.
@@ -111,7 +115,7 @@ def _file_writer(staging: str, zipped: bool):
                     if names[i] != state["name"]:
                         if state["name"] is not None:
                             done.append(close_file())
-                        open_file(names[i], (countries[i], parts[i]))
+                        open_file(names[i], (countries[i], parts[i]), systems[i])
                     text = ",\n".join(lines[i:j])
                     sink().write(((",\n" if state["n"] else "") + text).encode())
                     state["n"] += j - i
@@ -163,8 +167,18 @@ def assign_parts(df: DataFrame, max_features: int, order_cols) -> DataFrame:
     return pos.withColumn("part", part).drop("_bucket", "_nb", "_off", "_pos", "_n")
 
 
+def _parts_by_system(df: DataFrame) -> DataFrame:
+    """Add `part`: 1, 2, ... by coordinate system where a country has several, else NULL."""
+    df = df.withColumn("crs", F.coalesce("crs", F.lit(WGS84)))
+    systems = df.select("country", "crs").distinct()
+    ranked = systems.withColumn("number", F.row_number().over(Window.partitionBy("country").orderBy("crs")))
+    several = F.max("number").over(Window.partitionBy("country")) > 1
+    parts = ranked.select("country", "crs", F.when(several, F.col("number")).alias("part"))
+    return df.join(parts, ["country", "crs"])
+
+
 def write_feature_files(lines: DataFrame, out_dir: str, zipped: bool, sort_cols=()) -> DataFrame:
-    """Write rows (country, part, file_name, line) as one file per file_name.
+    """Write rows (country, part, file_name, line, and perhaps crs) as one file per file_name.
 
     Returns the manifest (country, part, file_name, features).  The export is
     committed only after every file is written; a failure fails the job.
@@ -172,6 +186,8 @@ def write_feature_files(lines: DataFrame, out_dir: str, zipped: bool, sort_cols=
     spark = lines.sparkSession
     ensure_on_executors(spark)
     staging = new_staging_dir(out_dir)
+    if "crs" not in lines.columns:
+        lines = lines.withColumn("crs", F.lit(WGS84))
     arranged = lines.repartition("file_name").sortWithinPartitions("file_name", *sort_cols)
     manifest = arranged.mapInArrow(_file_writer(staging, zipped), MANIFEST_SCHEMA).collect()
     commit_staged(out_dir, staging, [r["file_name"] for r in manifest])
@@ -186,7 +202,11 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
     geometry is rounded to `decimals` places (None keeps the stored text).
     Without `max_features` each country is one file; with it, countries with
     more rows are split into numbered parts of at most that many features.
+    Rows may have a `crs` (`EPSG:<code>`), which their file then declares.  A file has only one, so a country with
+    several gets a numbered part for each; this can't be combined with `max_features`.
     """
+    if max_features and "crs" in df.columns:
+        raise ValueError("rows with coordinate systems are exported without max_features")
     cc = F.lower(F.col("country"))
     order = [c for c in ("source_file", "fid", "osm_id", "road_osm_id", "osm_id_original")
              if c in df.columns]
@@ -199,6 +219,8 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
         df = df.sparkSession.read.parquet(rows_dir + "/rows")
         df = assign_parts(df, max_features, order + ["_rid"])
         order = order + ["_rid"]
+    elif "crs" in df.columns:
+        df = _parts_by_system(df)
     else:
         df = df.withColumn("part", F.lit(None).cast("int"))
     name = F.concat(F.lit(prefix + "_"), cc, F.lit("_roadsurface_lines"),
@@ -206,7 +228,8 @@ def export_countries(df: DataFrame, out_dir: str, prefix: str, zipped: bool = Tr
                     .otherwise(F.lit("")), F.lit(".geojson"))
     props = properties_json(prop_cols, F.col("tags") if "tags" in df.columns else None)
     lines = df.select(cc.alias("country"), "part", name.alias("file_name"),
-                      feature_line(props, F.col("geometry"), decimals).alias("line"), *order)
+                      feature_line(props, F.col("geometry"), decimals).alias("line"),
+                      *(["crs"] if "crs" in df.columns else []), *order)
     manifest = write_feature_files(lines, out_dir, zipped, order)
     if rows_dir:
         fs, path = filesystem(rows_dir)

@@ -6,12 +6,18 @@ adding to it.
 """
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pavemap.plans.workspace import output_root
+
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
+    """Write a table; rows of a partition come from few tasks, but those of a large one from several."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -56,3 +62,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return read_back(df.sparkSession, path, df)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the shared workspace and return it as read back."""
+    path = os.path.join(output_root(df.sparkSession), "pavemap", "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

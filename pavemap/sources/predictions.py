@@ -1,6 +1,6 @@
 """Prediction staging: select a file version and rename to project columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavemap.functions.globs import CURRENT_PREDICTIONS, matches_glob
@@ -50,3 +50,13 @@ def stage_predictions(predictions: DataFrame, glob: str = CURRENT_PREDICTIONS) -
         F.col("n_of_predictions_used").cast("bigint").alias("n_of_predictions_used"),
         "geometry",
     )
+
+
+def read_prediction_folder(spark: SparkSession, folder: str, glob: str = CURRENT_PREDICTIONS) -> DataFrame:
+    """Prediction rows of the Parquet files in a folder whose name matches the glob.
+
+    Other files aren't opened.  `source_file` is the name of the file a row comes from, which is the only place
+    that tells the version of a prediction.
+    """
+    files = spark.read.option("pathGlobFilter", glob).parquet(folder)
+    return files.withColumn("source_file", F.col("_metadata.file_name"))

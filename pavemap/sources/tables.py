@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "road_features", "road_files", "surface_predictions", "osm_elements",
-    "prediction_files", "catalog_datasets", "country_codes",
+    "prediction_files", "catalog_datasets", "country_codes", "road_archives",
 )
 
 
