@@ -1,6 +1,6 @@
 """Catalogue of the jobs, by name, for the command line."""
 
-from pavemap.plans import audit, backfill, catalog, enrichment, exports, ingest, profiles, refresh, reports, upsert
+from pavemap.plans import audit, backfill, catalog, delivery, enrichment, exports, ingest, profiles, refresh, reports, upsert
 
 JOBS = {
     "enrich_roads": enrichment.enrich_roads_job,
@@ -66,4 +66,8 @@ JOBS = {
     "road_export_parts": exports.road_export_parts,
     "enriched_wide_export": exports.enriched_wide_export,
     "enrichment_upsert": upsert.enrichment_upsert,
+    "archive_road_ingest": delivery.archive_road_ingest,
+    "delivery_changes": delivery.delivery_changes,
+    "delivery_merge": delivery.delivery_merge,
+    "mapping_tasks": profiles.mapping_tasks,
 }

@@ -260,3 +260,20 @@ def element_tag_keys(latest: DataFrame) -> DataFrame:
         .groupBy("tag_key")
         .agg(F.count(F.lit(1)).alias("elements"), F.countDistinct("value").alias("values"))
     )
+
+
+def mapping_tasks(latest: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Elements whose surface tag is missing or contradicts the model: osm_id, reason, highway, surface, pred_class, images.
+
+    `latest` holds one row per element.  Elements predicted as both paved and unpaved are left out, as are surface
+    values outside both vocabularies.  images is the greatest number of images behind a prediction.
+    """
+    predicted = predictions.where(F.col("pred_class").isin("paved", "unpaved")).groupBy("osm_id").agg(
+        F.min("pred_class").alias("pred_class"), F.max("pred_class").alias("other"),
+        F.max("n_of_predictions_used").cast("bigint").alias("images")).where("pred_class = other")
+    highway, surface = (F.try_element_at("tags", F.lit(k)) for k in ("highway", "surface"))
+    tagged = latest.select("osm_id", highway.alias("highway"), surface.alias("surface")).join(predicted, "osm_id")
+    mapped = surface_class(F.col("surface"))
+    reason = F.when(F.col("surface").isNull(), "missing").when(mapped != F.col("pred_class"), "conflict")
+    return tagged.select("osm_id", reason.alias("reason"), "highway", "surface", "pred_class", "images").where(
+        "reason is not null")

@@ -13,6 +13,7 @@ from pavemap.operators.enrich import ENRICHED_COLUMNS
 from pavemap.operators.stats import metric_aggs
 from pavemap.plans.enrichment import ENRICHED_ROADS_SQL, enriched, staged_predictions_sql
 from pavemap.plans.workspace import job_dir
+from pavemap.sinks.files import export_run
 from pavemap.sinks.tables import materialize, read_back, write_single_csv, write_table
 from pavemap.sources.predictions import stage_predictions
 from pavemap.sources.tables import Tables
@@ -86,11 +87,11 @@ def export_backfill(rows: DataFrame, out_dir: str, prefix: str) -> DataFrame:
     from pavemap.sinks.geopackage import export_geopackages
 
     props = [c for c in BACKFILL_COLUMNS if c not in ("country", "geometry")]
-    written = {
-        "geojson": export_countries(rows, os.path.join(out_dir, "geojson"), prefix, zipped=False, prop_cols=props,
-                                    decimals=None),
-        "gpkg": export_geopackages(rows, os.path.join(out_dir, "gpkg"), prefix, zipped=False, prop_cols=props),
-    }
+    with export_run(os.path.join(out_dir, "geojson")) as lines, export_run(os.path.join(out_dir, "gpkg")) as packages:
+        written = {
+            "geojson": export_countries(rows, lines, prefix, zipped=False, prop_cols=props, decimals=None),
+            "gpkg": export_geopackages(rows, packages, prefix, zipped=False, prop_cols=props),
+        }
     return reduce(DataFrame.unionByName, [
         files.select("country", F.lit(kind).alias("format"), "file_name", "features") for kind, files in written.items()])
 

@@ -10,6 +10,7 @@ from pavemap.operators.coverage import IN_BOTH, NOT_IN_HOTS, NOT_IN_OUR_DATA, en
 from pavemap.operators.enrich import enrich_roads
 from pavemap.operators.stats import country_stats
 from pavemap.plans.workspace import job_dir
+from pavemap.sinks.files import export_run
 from pavemap.sinks.tables import materialize, read_back, write_lists, write_single_csv, write_table
 from pavemap.sources.predictions import stage_predictions
 from pavemap.sources.roads import road_rows
@@ -153,7 +154,8 @@ def run_enrichment(spark: SparkSession, data_dir: str, out_dir: str,
     write_table(plan, table_path, partition_by=["country"])
     result = read_back(spark, table_path, plan)
     if export:
-        export_countries(result, os.path.join(out_dir, "geojson"), prefix, zipped=True).count()
+        with export_run(os.path.join(out_dir, "geojson")) as run:
+            export_countries(result, run, prefix, zipped=True)
     cov = materialize(enrichment_coverage(road_table(spark, data_dir), staged(spark, data_dir)),
                       os.path.join(out_dir, "coverage", "_lists"))
     write_lists(cov, os.path.join(out_dir, "coverage"), "list", "country_iso_a3",

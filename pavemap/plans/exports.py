@@ -1,4 +1,7 @@
-"""Export jobs: per-country GeoJSON / GeoPackage files and the wide table."""
+"""Export jobs: per-country GeoJSON / GeoPackage files and the wide table.
+
+Each run writes to a folder of its own; `pavemap.sinks.files.latest_run` gives the current one.
+"""
 
 import os
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from pavemap.operators.enrich import EXPORT_COLUMNS
 from pavemap.plans.enrichment import ENRICHED_ROADS_SQL, enriched
 from pavemap.plans.workspace import job_dir
+from pavemap.sinks.files import export_run
 from pavemap.sinks.geojson import export_countries
 from pavemap.sinks.geopackage import export_geopackages
 
@@ -30,22 +34,25 @@ FROM ({ENRICHED_ROADS_SQL}) GROUP BY 1"""
 def road_export_geojson(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One zipped GeoJSON per country; returns (country, file_name, features)."""
     out = os.path.join(job_dir(spark, "road_export_geojson", data_dir), "files")
-    return export_countries(enriched(spark, data_dir), out, prefix, zipped=True).select(
-        "country", "file_name", "features")
+    with export_run(out) as run:
+        written = export_countries(enriched(spark, data_dir), run, prefix, zipped=True)
+    return written.select("country", "file_name", "features")
 
 
 def road_export_geopackage(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One zipped GeoPackage per country; returns (country, file_name, features)."""
     out = os.path.join(job_dir(spark, "road_export_geopackage", data_dir), "files")
-    return export_geopackages(enriched(spark, data_dir), out, prefix, zipped=True).select(
-        "country", "file_name", "features")
+    with export_run(out) as run:
+        written = export_geopackages(enriched(spark, data_dir), run, prefix, zipped=True)
+    return written.select("country", "file_name", "features")
 
 
 def road_export_parts(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX,
                       max_features: int = 100_000) -> DataFrame:
     """GeoJSON files of at most `max_features` features, numbered per country."""
     out = os.path.join(job_dir(spark, "road_export_parts", data_dir), f"max{max_features}")
-    return export_countries(enriched(spark, data_dir), out, prefix, zipped=False, max_features=max_features)
+    with export_run(out) as run:
+        return export_countries(enriched(spark, data_dir), run, prefix, zipped=False, max_features=max_features)
 
 
 def widen(rows: DataFrame, fixed=EXPORT_COLUMNS) -> DataFrame:

@@ -153,6 +153,17 @@ kv AS (SELECT osm_id, unnest(map_keys(tags)) AS k, unnest(map_values(tags)) AS v
 SELECT k AS tag_key, COUNT(*) AS elements, COUNT(DISTINCT v) AS values FROM kv GROUP BY 1"""
 
 
+MAPPING_TASKS_SQL = f"""
+WITH p AS (SELECT osm_id, min(pred_class) AS pred_class, max(n_of_predictions_used) AS images
+           FROM surface_predictions
+           WHERE source_file GLOB '{CURRENT_PREDICTIONS}' AND pred_class IN ('paved', 'unpaved')
+           GROUP BY osm_id HAVING COUNT(DISTINCT pred_class) = 1),
+e AS (SELECT osm_id, tags['highway'] AS highway, tags['surface'] AS surface, {_classify("tags['surface']")} AS cls
+      FROM ({ELEMENT_LATEST_VERSION_SQL}))
+SELECT osm_id, CASE WHEN surface IS NULL THEN 'missing' ELSE 'conflict' END AS reason, highway, surface, pred_class, images
+FROM e JOIN p USING (osm_id) WHERE surface IS NULL OR cls <> pred_class"""
+
+
 # --- plans -------------------------------------------------------------------
 
 def _current(spark, data_dir):
@@ -238,3 +249,9 @@ def element_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_tag_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.element_tag_keys(Q.element_latest_version(Tables(spark, data_dir).osm_elements))
+
+
+def mapping_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OSM elements whose surface tag is missing or contradicts the model, as tasks for mappers."""
+    latest = Q.element_latest_version(Tables(spark, data_dir).osm_elements)
+    return Q.mapping_tasks(latest, _current(spark, data_dir))

@@ -13,6 +13,7 @@ import datetime
 import os
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyarrow import fs as pafs
 
@@ -82,8 +83,16 @@ RUN_NAME = re.compile(r"run-[0-9]{20}-[0-9a-f]{8}")
 FINISHED = "_SUCCESS"
 
 
+@contextmanager
+def export_run(folder: str):
+    """`with export_run(folder) as run:` write files to `run`, a new folder that readers see once all are written."""
+    run = new_run(folder)
+    yield run
+    finish_run(run)
+
+
 def new_run(folder: str) -> str:
-    """A new folder for the files of one run of an export; readers don't see it before finish_run().
+    """A new folder for the files of one run; latest_run() doesn't give it before finish_run().
 
     Files of different runs never lie together, so a run that wrote fewer files, or stopped halfway, leaves
     nothing behind that a reader could take for current.
