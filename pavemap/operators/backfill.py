@@ -35,12 +35,14 @@ def backfill_rows(staged: DataFrame, elements: DataFrame, mapping: DataFrame) ->
     """
     preds = staged.join(F.broadcast(mapping), "country_iso_a2")
     key = F.when(F.col("osm_id_original") == way_key(F.col("osm_id")), F.col("osm_id_original"))
-    preds = preds.withColumn("_key", key)
+    # Predictions of anything but ways find no element; keys of their own, which aren't ids, spread them over tasks.
+    none = F.concat(F.lit("none/"), F.xxhash64("osm_id_original", "geometry").cast("string"))
+    preds = preds.withColumn("_key", F.coalesce(key, none))
     tags = elements.select(F.col("osm_id").alias("_key"), F.col("osm_type").alias("_osm_type"), "tags")
     # Semi-join reduction: only element versions whose id some mapped
     # prediction asks for take part in the (shuffled) left join, instead of
     # the whole OSM snapshot.
-    wanted = preds.select("_key").where(F.col("_key").isNotNull()).distinct()
+    wanted = preds.where(~F.col("_key").startswith("none/")).select("_key").distinct()
     joined = preds.join(tags.join(wanted, "_key", "left_semi"), "_key", "left")
     tag = {k: F.try_element_at(F.col("tags"), F.lit(k)) for k in ELEMENT_TAG_KEYS}
     return joined.select(

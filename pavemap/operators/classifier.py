@@ -27,7 +27,7 @@ def features(rows: DataFrame) -> DataFrame:
     for k in TAG_FLAGS:
         out = out.withColumn("tag_" + k, F.when(F.try_element_at(tags, F.lit(k)).isNotNull(), 1.0).otherwise(0.0))
     lanes = F.try_element_at(tags, F.lit("lanes")).try_cast("double")
-    return out.withColumn("lanes_n", F.coalesce(F.least(lanes, F.lit(8.0)), F.lit(0.0)))
+    return out.withColumn("lanes_n", F.coalesce(F.log1p(F.greatest(lanes, F.lit(0.0))), F.lit(0.0)))
 
 
 def is_holdout() -> F.Column:
@@ -79,6 +79,8 @@ def holdout_accuracy(model, enriched: DataFrame) -> DataFrame:
 
 def label_unknown(model, enriched: DataFrame) -> DataFrame:
     """Predictions for roads with neither a mapped class nor a model prediction."""
-    unknown = enriched.where(F.col("osm_surface_class").isNull() & F.col("pred_class").isNull()).dropDuplicates(
-        ["source_file", "fid"])
-    return score(model, unknown).select("source_file", "fid", "predicted_class", "probability_paved")
+    unknown = enriched.where(F.col("osm_surface_class").isNull() & F.col("pred_class").isNull())
+    # A road can have several rows; of their labels the one more likely paved counts.
+    best = F.max(F.struct("probability_paved", "predicted_class")).alias("best")
+    return score(model, unknown).groupBy("source_file", "fid").agg(best).select(
+        "source_file", "fid", "best.predicted_class", "best.probability_paved")

@@ -32,9 +32,9 @@ _PRED_CARRIED = (
     "n_of_predictions_used", "osm_id_original",
 )
 
-# Spread of the join keys given to roads without a usable id.  Such roads can
-# never match (prediction ids are non-negative), so a negative key derived from
-# the row keeps them out of a single hot partition.
+# Spread of the join keys given to roads without a match.  Prediction ids are
+# non-negative, so a negative key derived from the row keeps such roads apart from
+# all others and out of a single hot partition.
 _NULL_KEY_SPREAD = 1 << 16
 
 
@@ -73,53 +73,25 @@ def match_roads(roads: DataFrame, staged: DataFrame) -> DataFrame:
     return match_exploded(roads, predictions_by_country(staged))
 
 
-# A (country, id) key carried by more prediction rows than this is "hot": its
-# rows are salted over several tasks.  The hot-key table therefore has at most
-# total_rows / HOT_KEY_ROWS entries, a proven bound that makes it safe to
-# broadcast.
-HOT_KEY_ROWS = 1_000_000
-
-
-def match_exploded(roads: DataFrame, preds: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def match_exploded(roads: DataFrame, preds: DataFrame) -> DataFrame:
     """`match_roads` for predictions already exploded by `predictions_by_country`.
 
-    Ordinary keys go through one shuffle left join.  Hot keys (a single id
-    repeated by huge numbers of prediction rows) would put all their rows in
-    one task, and adaptive skew handling cannot split the build side of a
-    left join, so their predictions are spread over `ceil(n / hot_key_rows)`
-    salts and the few matching roads are replicated once per salt; every
-    (road, prediction) pair is still produced exactly once.
+    An outer join can't split a hot id among the predictions over several tasks; an inner join can, on both
+    sides.  So roads first learn from the distinct keys whether they have a match.  Those without one get the
+    key of a blank prediction, of which there are many, and one inner join then serves all roads.
     """
     spread = -1 - F.pmod(F.xxhash64("source_file", "fid", "osm_id"), F.lit(_NULL_KEY_SPREAD))
-    keyed = roads.withColumn("join_key", F.coalesce(F.col("road_id"), spread))
-    hot = F.broadcast(
-        preds.groupBy("p_country", "p_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_key_rows)
-        .select(F.col("p_country").alias("_hc"), F.col("p_id").alias("_hid"),
-                F.ceil(F.col("_n") / hot_key_rows).cast("int").alias("_salts"))
-    )
-    # Both sides are tagged by a map-side (broadcast) join with the hot keys;
-    # ordinary keys get salt 0, so one shuffle join serves every key.
-    r = (
-        keyed.join(hot, (keyed["country"] == hot["_hc"]) & (keyed["join_key"] == hot["_hid"]), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .withColumnRenamed("_salts", "_road_salts").drop("_hc", "_hid")
-    )
-    p = (
-        preds.join(hot, (preds["p_country"] == hot["_hc"]) & (preds["p_id"] == hot["_hid"]), "left")
-        .withColumn("_p_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")))
-        .drop("_hc", "_hid", "_salts")
-    )
-    joined = r.join(
-        p,
-        (r["country"] == p["p_country"]) & (r["join_key"] == p["p_id"]) & (r["_salt"] == p["_p_salt"]),
-        "left",
-    )
-    # A hot road always has matches; its copies for salts that drew no
-    # prediction rows are dropped instead of becoming unmatched rows.
-    unmatched_copy = F.col("_road_salts").isNotNull() & F.col("p_id").isNull()
-    return joined.where(~unmatched_copy).drop("_salt", "_p_salt", "_road_salts")
+    keys = preds.select(F.col("p_country").alias("_country"), F.col("p_id").alias("_id")).distinct()
+    keyed = roads.withColumn("_key", F.coalesce("road_id", spread))
+    found = keyed.join(keys, (F.col("country") == F.col("_country")) & (F.col("_key") == F.col("_id")), "left")
+    known = F.col("_id").isNotNull()
+    found = found.withColumns({"_country": F.when(known, F.col("country")).otherwise(""), "_key": F.when(
+        known, F.col("_key")).otherwise(spread)}).drop("_id")
+    blank = roads.sparkSession.range(_NULL_KEY_SPREAD).select(F.lit("").alias("_p_country"), (-1 - F.col("id")).alias("_p_key"))
+    offered = preds.withColumns({"_p_country": F.col("p_country"), "_p_key": F.col("p_id")}).unionByName(
+        blank, allowMissingColumns=True)
+    joined = found.join(offered, (F.col("_country") == F.col("_p_country")) & (F.col("_key") == F.col("_p_key")))
+    return joined.drop("_country", "_key", "_p_country", "_p_key")
 
 
 def fuse(matched: DataFrame, covered: DataFrame, also=()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavemap.operators.enrich import EXPORT_COLUMNS
-from pavemap.plans.enrichment import ENRICHED_ROADS_SQL, enriched
+from pavemap.plans.enrichment import ENRICHED_ROADS_SQL, enriched, road_table
 from pavemap.plans.workspace import job_dir
 from pavemap.sinks.files import export_run
 from pavemap.sinks.geojson import export_countries
@@ -55,20 +55,34 @@ def road_export_parts(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_
         return export_countries(enriched(spark, data_dir), run, prefix, zipped=False, max_features=max_features)
 
 
-def widen(rows: DataFrame, fixed=EXPORT_COLUMNS) -> DataFrame:
+def tag_columns(keys, fixed=EXPORT_COLUMNS) -> dict:
+    """Column name of each tag key, in order of the keys.
+
+    Spark takes names that differ only in case for the same.  A key whose name is taken, by a fixed column or by an
+    earlier key, becomes `tag:<key>`, with a number if that is taken too.
+    """
+    taken, names = {c.lower() for c in (*fixed, "country", "geometry")}, {}
+    for key in sorted(keys):
+        name = key if key.lower() not in taken else f"tag:{key}"
+        number = 2
+        while name.lower() in taken:
+            name, number = f"tag:{key}:{number}", number + 1
+        taken.add(name.lower())
+        names[key] = name
+    return names
+
+
+def widen(rows: DataFrame, fixed=EXPORT_COLUMNS, roads: DataFrame = None) -> DataFrame:
     """One column per distinct tag key, after the fixed columns, before geometry.
 
-    The key list is schema-sized (distinct attribute names), computed with a
-    distributed distinct before the projection is built.  A key named like a
-    fixed column becomes `tag:<name>`.
+    Where `rows` are the result of a join, `roads` should be the rows that their tags come from: the keys are then
+    listed from one column, without running the join.  The list is as long as there are attribute names.
     """
-    keys = [r[0] for r in rows.select(F.explode(F.map_keys("tags")).alias("k")).distinct()
-            .orderBy("k").collect()]
-    taken = {*fixed, "country", "geometry"}
-    tags = [F.col("tags")[k].alias(f"tag:{k}" if k in taken else k) for k in keys]
+    keys = [r[0] for r in (roads or rows).select(F.explode(F.map_keys("tags")).alias("k")).distinct().collect()]
+    tags = [F.try_element_at("tags", F.lit(key)).alias(name) for key, name in tag_columns(keys, fixed).items()]
     return rows.select("country", *fixed, *tags, "geometry")
 
 
 def enriched_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows with every road attribute key as its own column, in export order."""
-    return widen(enriched(spark, data_dir))
+    return widen(enriched(spark, data_dir), roads=road_table(spark, data_dir))

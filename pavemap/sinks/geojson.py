@@ -150,9 +150,8 @@ def assign_parts(df: DataFrame, max_features: int, order_cols) -> DataFrame:
     before it (a small per-bucket count).  Bucket count grows with the
     country so no window group is large.
     """
-    bucket_rows = max(max_features, 1_000_000)
     counts = df.groupBy("country").count()
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(bucket_rows))).cast("long")
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(max_features))).cast("long")
     with_b = (
         df.join(counts.select("country", F.col("count").alias("_n"), buckets.alias("_nb")), "country")
         .withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.col("_nb")))

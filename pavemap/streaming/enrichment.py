@@ -24,16 +24,15 @@ from pavemap.streaming.sinks import (append_batch, exists, mark, marked, overwri
                                      publish_batch_once, read_setting, write_setting)
 
 # Id buckets per country are the unit of recomputation.  The count is chosen
-# once per table from the road count (about ROWS_PER_BUCKET rows per bucket,
-# at most MAX_BUCKETS) and stored beside the table, so a large world gets
-# small recomputation units and a small one few files.
+# once per table from the road count (about ROWS_PER_BUCKET rows per bucket)
+# and stored beside the table, so a large world gets small recomputation units
+# and a small one few files.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
 BUCKETS = 16
 
 
-def choose_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, cap: int = MAX_BUCKETS) -> int:
-    return int(max(1, min(cap, -(-rows // rows_per_bucket))))
+def choose_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    return max(1, -(-rows // rows_per_bucket))
 
 
 def table_buckets(path: str, count_rows) -> int:

@@ -10,13 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pavemap.functions.wkt import normalise_wkt
+from pavemap.plans.exports import tag_columns
 from pavemap.sinks import geojson as geojson_sink
 from pavemap.sinks import geopackage as gpkg_sink
 from pavemap.sinks import kml as kml_sink
 from pavemap.sources import shapefile
 from pavemap.sources.geojson import read_geojson_files, road_features_from_properties
 from pavemap.sources.geopackage import read_geopackage_roads
-from pavemap.sources.kml import read_kml_roads
+from pavemap.sources.kml import read_kml_files, read_kml_roads
 from pavemap.sources.roads import file_road_rows
 
 SCHEMA = ("source_file string, fid bigint, osm_id string, osm_type string, highway string, surface string, "
@@ -192,3 +193,21 @@ def test_kml_with_schema_fields_and_without_numeric_ids(spark, tmp_path):
     got = sorted(tuple(r) for r in read_kml_roads(spark, str(tmp_path)).select(
         "source_file", "fid", "osm_id", "highway", "surface", F.col("tags")["width"], "geometry").collect())
     assert got == [(B, n, f"{n}7", "track", None, "3", "LINESTRING (1.5 2.5, 3.5 4.5)") for n in (1, 2)]
+
+
+def test_kml_files_that_end_early_are_unreadable(spark, tmp_path):
+    # Made-up files: one whole, one cut short, one without features.
+    text = ('<kml xmlns="http://www.opengis.net/kml/2.2"><Document>{}</Document></kml>\n')
+    mark = "<Placemark><LineString><coordinates>1,2 3,4</coordinates></LineString></Placemark>"
+    (tmp_path / "a.kml").write_text(text.format(mark * 2))
+    (tmp_path / "b.kml").write_text(text.format(mark * 2)[:-20])
+    (tmp_path / "c.kml").write_text(text.format(""))
+    got = sorted(tuple(r) for r in read_kml_files(spark, str(tmp_path)).select("source_file", "readable", "fid").collect())
+    assert got == [("a.kml", True, 1), ("a.kml", True, 2), ("b.kml", False, None), ("c.kml", True, None)]
+
+
+def test_attribute_names_that_differ_in_case_stay_apart():
+    names = tag_columns(["width", "Width", "urban", "Urban", "tag:urban"], ["urban"])
+    assert names == {"Urban": "tag:Urban", "Width": "Width", "tag:urban": "tag:tag:urban", "urban": "tag:urban:2",
+                     "width": "tag:width"}
+    assert len({n.lower() for n in names.values()}) == 5

@@ -6,6 +6,7 @@ All rows are made up for the test.
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pavemap.operators.coverage import enrichment_coverage
 from pavemap.operators.enrich import enrich_roads
@@ -131,17 +132,31 @@ def test_result_does_not_depend_on_partitioning(spark, small):
            [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in b]
 
 
-def test_hot_keys_are_salted_without_changing_the_result(spark, golden):
-    from pavemap.operators.enrich import fuse, covered_countries, match_exploded, predictions_by_country
+def test_a_hot_id_among_predictions_is_split_without_changing_the_result(spark, golden):
+    from pavemap.operators.enrich import enrich_roads
 
     _, roads, staged = golden
-    # Made-up hot key for the test: road 8 matched by 50 copies of one prediction.
-    hot = staged.where("osm_id = 8").unionByName(staged.where("osm_id = 8"))
-    for _ in range(4):
-        hot = hot.unionByName(hot)
-    preds = staged.unionByName(hot)
-    plain = fuse(match_exploded(roads, predictions_by_country(preds), hot_key_rows=10**9), covered_countries(preds))
-    salted = fuse(match_exploded(roads, predictions_by_country(preds), hot_key_rows=3), covered_countries(preds))
-    key = repr
-    assert sorted(map(tuple, plain.collect()), key=key) == sorted(map(tuple, salted.collect()), key=key)
-    assert salted.count() == plain.count() > 40
+    # Made-up hot id for the test: road 8 matched by thousands of predictions that differ in one column only.
+    copies = 60_000
+    hot = staged.where("osm_id = 8").crossJoin(spark.range(copies)).withColumn(
+        "urban_area", F.sha2(F.col("id").cast("string"), 256)).drop("id")
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = enrich_roads(roads, staged.unionByName(hot.repartition(8)))
+        got = rows.drop("urban_area", "tags").groupBy(*[c for c in rows.columns if c not in ("urban_area", "tags")]).count()
+        found = {repr(r[:-1]): r["count"] for r in got.collect()}
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert "skew=true" in plan
+    plain = enrich_roads(roads, staged).drop("urban_area", "tags").collect()
+    want = {}
+    for row in plain:
+        want[repr(tuple(row))] = want.get(repr(tuple(row)), 0) + (1 + copies if row.osm_id == 8 else 1)
+    assert found == want
