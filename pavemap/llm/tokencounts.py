@@ -7,6 +7,7 @@ computes each node once.  A node also holds the number of tokens of its best seg
 """
 
 import math
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pavemap.llm.words import slices
 from pavemap.runtime import ensure_on_executors
 
 NODES = 500_000  # trie nodes that a task holds before it starts a new trie, about 300 bytes each
+SHARED = 64  # characters of a word that are kept in the trie; longer prefixes are hardly ever shared
 BORDER = "▁"
 
 
@@ -53,22 +55,28 @@ class Counter:
         if len(self.best) > NODES:
             self._clear()
         text = BORDER + word
-        path = [0]
+        node, recent = 0, deque([self.best[0]], self.longest)
         for end, c in enumerate(text, 1):
-            node = self.next.get((path[-1], c))
-            if node is None:
-                size = len(c.encode("utf-8", "surrogatepass"))
-                score, tokens = self.best[path[-1]]
-                best = (score + self.rare * size, tokens - size)
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.scores.get(text[start:end])
-                    if piece is not None:
-                        score, tokens = self.best[path[start]]
-                        best = max(best, (score + piece, tokens - 1))
-                node = self.next[path[-1], c] = len(self.best)
+            found = self.next.get((node, c)) if end <= SHARED else None
+            best = self._extended(text, end, recent) if found is None else self.best[found]
+            if found is None and end <= SHARED:
+                found = self.next[node, c] = len(self.best)
                 self.best.append(best)
-            path.append(node)
-        return -self.best[path[-1]][1]
+            node = found
+            recent.append(best)
+        return -recent[-1][1]
+
+    def _extended(self, text, end, recent):
+        """Best way to write text[:end], from the best ways to write the prefixes before it, the longest last."""
+        size = len(text[end - 1].encode("utf-8", "surrogatepass"))
+        score, tokens = recent[-1]
+        best = (score + self.rare * size, tokens - size)
+        for start in range(max(0, end - self.longest), end):
+            piece = self.scores.get(text[start:end])
+            if piece is not None:
+                score, tokens = recent[start - end]
+                best = max(best, (score + piece, tokens - 1))
+        return best
 
 
 def _count(scores):
