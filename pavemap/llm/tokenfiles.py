@@ -188,7 +188,8 @@ def write_tokens(docs, path, tokenizer_json, end_id=1, id_column="doc_id", text_
     spark.createDataFrame([(int(s), int(n)) for s, n in zip(used["symbol"], lengths)],
                           "symbol long, length int").coalesce(1).write.parquet(f"{path}/codes")
     symbols = used["symbol"].to_numpy().astype(np.uint32).tobytes()
-    placed(ids, F.col("doc_id"), F.col("ids")).mapInArrow(
+    # Spark samples the sort keys to the driver, so a hash stands for the ids; rows equal in both are interchangeable.
+    placed(ids, F.col("doc_id"), F.xxhash64("ids")).mapInArrow(
         _encode(symbols, lengths.tobytes(), kind),
         "place long, inside long, doc_ids array<long>, sizes array<long>, n_tokens long, payload binary, "
         "checkpoints binary",
