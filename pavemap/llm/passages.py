@@ -189,18 +189,32 @@ def _remove(length):
     return run
 
 
+def _identified(texts):
+    """All texts with own_id, null where their id doesn't tell which text is meant, and one row (doc_id, text) for each."""
+    digest = F.xxhash64("text")
+    repeated = stored(texts.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min(digest).alias("digest")).where("n > 1").drop("n"), "repeated")
+    if repeated.isEmpty():
+        return texts.withColumn("own_id", F.col("doc_id")), texts.where("doc_id is not null and text is not null")
+    marked = texts.join(repeated, "doc_id", "left").withColumn(
+        "own_id", F.when(F.col("digest").isNull() | (digest == F.col("digest")), F.col("doc_id")))
+    known = marked.where("own_id is not null and text is not null")
+    copies = known.where("digest is not null").dropDuplicates(["doc_id"])
+    return marked.drop("digest"), known.where("digest is null").unionByName(copies).select("doc_id", "text")
+
+
 def remove_repeats(docs, length=100, anchor_bytes=ANCHOR_BYTES):
     """Cut out of every text (doc_id, text) the bytes of repeated strings of `length` bytes (an even number).
 
     A string is repeated if an equal one starts earlier: in a document of smaller
     id, or before it in the same document.  Strings are judged on the input.
     Returns doc_id, spans (start and length of each maximal removed run of bytes) and kept (the remaining bytes;
-    they need not be valid UTF-8).  Null text counts as empty.  Ids are taken to be
-    unique; documents without id are returned whole and compared with none.
+    they need not be valid UTF-8).  Null text counts as empty.  A row listed several times counts as one document,
+    and each copy keeps the same bytes.  Documents without id, and those whose id also stands for a text of
+    smaller hash, are returned whole and compared with none.
     """
     ensure_on_executors(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    known = texts.where("doc_id is not null and text is not null")
+    texts, known = _identified(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     stretches = known.mapInArrow(
         _stretches(length), "key long, stretch long, doc_id long, start long, n long, later boolean")
     order = Window.partitionBy("key").orderBy("stretch", "doc_id", "start")
@@ -224,5 +238,6 @@ def remove_repeats(docs, length=100, anchor_bytes=ANCHOR_BYTES):
     partial = compared.where("string is null").select("doc_id", "start", "n").union(later.select("doc_id", "start", "n"))
     runs = marked.where("again").select("doc_id", "start", "n").union(partial).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("runs"))
-    return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    runs = runs.withColumnRenamed("doc_id", "own_id")
+    return texts.join(runs, "own_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _remove(length), "doc_id long, spans array<struct<start: long, length: long>>, kept binary")

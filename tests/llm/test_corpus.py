@@ -320,6 +320,21 @@ def test_null_ids_do_not_break_operators(spark):
         assert result.count() == n
 
 
+def test_repeated_rows_keep_their_text(spark):
+    shared, other = "".join(random.Random(4).choices("abcdefgh", k=300)), "z" * 99 + "".join(map(str, range(99)))
+    rows = [(1, shared), (1, shared), (2, "x" + shared), (2, "x" + shared), (3, other), (3, shared + "!"), (4, None), (4, None)]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in found)
+    assert kept[:4] == [(1, shared)] * 2 + [(2, "x")] * 2 and kept[6:] == [(4, "")] * 2
+    # One of the two texts of document 3 stands for it; the other is returned whole.
+    assert kept[4:6] in (sorted([(3, other), (3, shared + "!")]), sorted([(3, other), (3, "!")]))
+
+
+def test_very_long_words_take_little_memory_to_count():
+    counter = tokencounts.Counter({"ab": -1.0, "a": -1.5})
+    assert counter.count("ab" * 500_000) == 500_003 and len(counter.best) <= tokencounts.SHARED + 1
+
+
 def test_checksum_of_kept_text(spark):
     text = "y" * 150
     rows = passages.remove_repeats(documents(spark, [text, "a" + text]), 100).orderBy("doc_id").collect()
