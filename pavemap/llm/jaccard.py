@@ -13,7 +13,8 @@ sets must meet within their first n - ceil(t n) + 1 shingles, so:
    the length and position bounds; only then the whole sets are intersected.
 4. First, each prefix shingle links its holders to one of them only.  When those
    links are merged, just pairs of different components remain, so a large group
-   of near copies costs comparisons in proportion to its size.
+   of near copies costs comparisons in proportion to its size.  Of these pairs, the
+   shorter set has to hold the shingle in a prefix that is shorter still.
 """
 
 import numpy as np
@@ -100,13 +101,11 @@ def _prefixes(sets, percent):
 
 def _verified(pairs, sets, prefixes, percent):
     """The pairs (a, b) that share prefix shingles in every order and reach the threshold."""
-    side = sets.join(prefixes.select("rep", "orders"), "rep")
-    left = side.select(F.col("rep").alias("a"), F.col("tokens").alias("ta"), F.col("orders").alias("oa"))
-    right = side.select(F.col("rep").alias("b"), F.col("tokens").alias("tb"), F.col("orders").alias("ob"))
-    met = [F.arrays_overlap(F.col("oa")[k], F.col("ob")[k]) for k in range(1, ORDERS)]
-    both = pairs.join(left, "a").join(right, "b")
-    for condition in met:
-        both = both.where(condition)
+    for k in range(1, ORDERS):
+        order = prefixes.select("rep", F.col("orders")[k].alias("order"))
+        pairs = (pairs.join(order.toDF("a", "order_a"), "a").join(order.toDF("b", "order_b"), "b")
+                 .where(F.arrays_overlap("order_a", "order_b")).select("a", "b"))
+    both = pairs.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
     common = F.size(F.array_intersect("ta", "tb"))
     return both.select("a", "b", common.alias("common"), (F.size("ta") + F.size("tb")).alias("total")).where(
         F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
@@ -119,6 +118,28 @@ def _possible(percent, n1, at1, n2, at2):
             & (F.least(n1 - at1, n2 - at2) * (100 + percent) >= (n1 + n2) * percent))
 
 
+def _across(places, percent):
+    """Pairs (a, b) of different components that may link, from places (token, rep, n, at, component).
+
+    The shorter set of a linked pair has a common shingle so early that it would do for a partner of
+    equal size.  Only such places look for partners, so texts from one template that differ too much to link
+    are never paired.  Most holders of a shingle are in one component as a rule; they aren't paired either.
+    """
+    main = places.groupBy("token", "component").agg(F.count("*").alias("size")).groupBy("token").agg(
+        F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select(
+        "token", F.col("most.component").alias("main"))
+    held = stored(places.join(main, "token").select(
+        "token", "rep", "n", "at", "component", (F.col("component") == F.col("main")).alias("in_main")), "open")
+    short = held.where(_possible(percent, "n", "at", "n", "at")).select(
+        "token", F.col("rep").alias("x"), F.col("n").alias("xn"), F.col("at").alias("xat"),
+        F.col("component").alias("xc"), F.col("in_main").alias("x_in_main"))
+    met = short.where("not x_in_main").join(held, "token").unionByName(
+        short.where("x_in_main").join(held.where("not in_main"), "token"))
+    longer = (F.col("n") > F.col("xn")) | ((F.col("n") == F.col("xn")) & (F.col("rep") > F.col("x")))
+    return met.where(longer & (F.col("component") != F.col("xc")) & _possible(percent, "n", "at", "xn", "xat")).select(
+        F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct()
+
+
 def jaccard_components(docs, shingle=4, percent=85, id_column="doc_id", text_column="text"):
     """Group documents by chains of links of Jaccard similarity >= percent / 100.
 
@@ -159,19 +180,7 @@ def jaccard_components(docs, shingle=4, percent=85, id_column="doc_id", text_col
 
     grouped = places.join(merged.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
-    grouped = stored(grouped, "grouped")
-    main = grouped.groupBy("token", "component").agg(F.count("*").alias("size")).groupBy("token").agg(
-        F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1").select(
-        "token", F.col("most.component").alias("main"))
-    open_tokens = grouped.join(main, "token")
-    few = open_tokens.where("component <> main").select(
-        "token", F.col("rep").alias("x"), F.col("n").alias("xn"), F.col("at").alias("xat"),
-        F.col("component").alias("xc"))
-    across = few.join(open_tokens, "token").where(
-        (F.col("component") != F.col("xc")) & ((F.col("component") == F.col("main")) | (F.col("rep") < F.col("x")))
-        & _possible(percent, "n", "at", "xn", "xat"))
-    more = _verified(across.select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct(),
-                     sets, prefixes, percent)
+    more = _verified(_across(stored(grouped, "grouped"), percent), sets, prefixes, percent)
     final = components(links.union(more))
 
     members = reps.join(final.withColumnRenamed("node", "rep"), "rep", "left").select(

@@ -69,6 +69,29 @@ def test_jaccard_components_equal_all_pairs(spark, shingle, percent):
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("own_words", [2, 5, 9, 30])
+def test_jaccard_components_of_texts_from_one_template(spark, own_words):
+    rng = random.Random(own_words)
+    template = [f"w{i}" for i in range(200)]
+    texts = [" ".join(template + [f"own{rng.randrange(10 ** 9)}" for _ in range(own_words + i % 12)]) for i in range(40)]
+    sets = [set(t.split()) for t in texts]
+    root = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if len(sets[a] & sets[b]) * 100 >= 90 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = [new if r == old else r for r in root]
+    found = pairs(jaccard.jaccard_components(documents(spark, texts), 1, 90))
+    assert [found[i * 3].component_id for i in range(len(sets))] == [r * 3 for r in root]
+
+
+def test_texts_that_share_a_template_only_are_never_paired(spark):
+    rows = [(token, rep, 1000, 100 + token, rep) for rep in range(500) for token in range(50)]
+    places = spark.createDataFrame(rows, "token long, rep long, n long, at long, component long")
+    assert jaccard._across(places, 85).count() == 0
+    # With 60 words of their own, they would link.
+    assert jaccard._across(places.where("rep < 20").withColumn("at", F.col("at") - 40), 85).count() == 190
+
+
 def test_decontamination_equals_direct_search(spark):
     docs = documents(spark)
     texts = some_texts()
