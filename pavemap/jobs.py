@@ -26,6 +26,7 @@ JOBS = {
     "surface_grid_km": reports.surface_grid_km,
     "prediction_label_refresh": refresh.prediction_label_refresh,
     "prediction_length_repair": refresh.prediction_length_repair,
+    "road_location_match": refresh.road_location_match,
     "backfill_exports": backfill.backfill_exports,
     "prediction_staging": profiles.prediction_staging,
     "prediction_country_tokens": profiles.prediction_country_tokens,

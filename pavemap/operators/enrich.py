@@ -51,15 +51,18 @@ def covered_countries(staged: DataFrame) -> DataFrame:
     )
 
 
-def predictions_by_country(staged: DataFrame, keep_unidentified: bool = False) -> DataFrame:
-    """One row per (country token, prediction); by default only predictions with an id."""
+def predictions_by_country(staged: DataFrame, keep_unidentified: bool = False, also=()) -> DataFrame:
+    """One row per (country token, prediction); by default only predictions with an id.
+
+    `also` names prediction columns to keep besides those of the enriched table.
+    """
     rows = staged if keep_unidentified else staged.where(F.col("osm_id").isNotNull())
     return (
         rows
         .select(
             F.explode(country_tokens(F.col("country_iso_a3"))).alias("p_country"),
             F.col("osm_id").alias("p_id"),
-            *[F.col(c).alias("p_" + c) for c in _PRED_CARRIED],
+            *[F.col(c).alias("p_" + c) for c in (*_PRED_CARRIED, *also)],
         )
     )
 

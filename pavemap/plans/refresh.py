@@ -3,10 +3,14 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pavemap.functions.globs import CURRENT_PREDICTIONS
 from pavemap.operators import refresh
+from pavemap.operators.enrich import covered_countries, fuse, predictions_by_country
+from pavemap.operators.location import match_by_location
 from pavemap.operators.quality import element_latest_version
+from pavemap.plans.enrichment import road_table, staged
 from pavemap.plans.profiles import ELEMENT_LATEST_VERSION_SQL, _classify
 from pavemap.plans.workspace import job_dir
 from pavemap.sinks.tables import materialize, write_table
@@ -47,3 +51,21 @@ def prediction_length_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(refresh.repair_lengths(current),
                 os.path.join(job_dir(spark, "prediction_length_repair", data_dir), "predictions"))
     return refresh.repair_lengths(refresh.needs_length(current)).select("osm_id", "source_file", "country", "length")
+
+
+def road_location_match(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    """Give roads whose id finds no prediction the values of the nearest one within `limit` metres.
+
+    Writes the enriched rows of these roads and returns which prediction each of them got.
+    """
+    current = staged(spark, data_dir)
+    predictions = predictions_by_country(current, keep_unidentified=True, also=["geometry"])
+    known = predictions.where("p_id is not null").select(F.col("p_country").alias("country"), F.col("p_id").alias("_key"))
+    # Roads without an id get keys of their own, so that they don't gather in one task.
+    roads = road_table(spark, data_dir).dropDuplicates(["source_file", "fid"]).withColumn(
+        "_key", F.coalesce("road_id", -1 - F.abs(F.hash("source_file", "fid").cast("long")))).join(
+        known.distinct(), ["country", "_key"], "left_anti").drop("_key")
+    found = fuse(match_by_location(roads, predictions, limit), covered_countries(current),
+                 also=[F.col("p_osm_id_original").alias("prediction_osm_id")])
+    rows = materialize(found, os.path.join(job_dir(spark, "road_location_match", data_dir), "enriched"))
+    return rows.select("source_file", "fid", "country", "road_osm_id", "prediction_osm_id")
