@@ -1,17 +1,18 @@
 """Quality rules: text statistics, fixed limits and robust multivariate outliers.
 
 Documents that pass the fixed limits are compared with others of their language and
-source.  A minimum-covariance-determinant estimate, the mean and covariance of the
-most central three quarters of the group, says what is usual there, unswayed by
-the outliers themselves.  Documents far from it by Mahalanobis distance are rejected.
-A group too small for an estimate of its own is judged by that of its language over all
-sources, or else by that of all documents.
+source.  A minimum-covariance-determinant estimate says what is usual there: the mean
+and covariance of those three quarters of the group that lie closest together, unswayed
+by the outliers themselves.  The search starts from several subsets and keeps the one that leads to
+the least determinant.  Documents far from the estimate by Mahalanobis distance are rejected.
+Each group's estimate leans on that of its language over all sources, and this one on that of all
+documents: the fewer documents a group has, the more.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from pavemap.llm.store import stored
 from pavemap.llm.words import WHITESPACE, ngram_hashes, slices, span_hashes, utf8_buffer, word_spans
@@ -27,8 +28,9 @@ FEATURES = {"f_words": 0.25, "f_length": 0.1, "f_symbols": 0.05, "f_lines": 0.05
 CORE = 0.75
 CORE_FACTOR = 1.412  # makes the covariance of the central 75% of a 5-dimensional normal sample that of the whole
 CUTOFF = 30.86  # 0.99999 quantile of chi-square with 5 degrees of freedom
-STEPS = 4
-MIN_GROUP = 50
+STARTS = 6
+SUBSET = 12  # documents in a random start, on average; few, so that some starts hold no outlier
+LEAN = 50.0  # documents that the estimate of the wider group counts for
 EVERYTHING = "*"
 
 
@@ -91,35 +93,88 @@ def _group_key(*columns):
     return F.concat(*[F.coalesce(F.concat(F.lit("="), F.col(c), F.lit("\n")), F.lit("-\n")) for c in columns])
 
 
-def _judges(rows):
-    """(own, group): the group whose estimate judges the documents of each language and source."""
-    sizes = stored(rows.groupBy("own", "language").agg(F.count("*").alias("size")), "sizes")
-    languages = sizes.groupBy("language").agg(F.sum("size").alias("language_size"))
-    group = F.when(F.col("size") >= MIN_GROUP, F.col("own")).when(
-        F.col("language_size") >= MIN_GROUP, F.col("language")).otherwise(F.lit(EVERYTHING))
-    return stored(sizes.join(languages, "language").select("own", group.alias("group")), "judges")
-
-
-def _inverse(batches):
-    """Inverse covariance of each group, with the least meaningful variances added."""
-    floor = np.diag(np.square(list(FEATURES.values())))
+def _solve(batches):
+    """Add the inverse and the log determinant (volume) of each covariance, with the least meaningful variances added."""
     p = len(FEATURES)
+    floor = np.diag(np.square(list(FEATURES.values())))
     for batch in batches:
-        inverses = []
-        for row in batch[[f"c{i}{j}" for i in range(p) for j in range(i, p)]].fillna(0.0).to_numpy():
-            upper = np.zeros((p, p))
-            upper[np.triu_indices(p)] = row
-            inverses.append(np.linalg.inv(CORE_FACTOR * (upper + np.triu(upper, 1).T) + floor).ravel().tolist())
-        yield pd.DataFrame({"group": batch["group"], "center": batch["center"], "inverse": inverses})
+        spread = np.array(batch["spread"].tolist(), float).reshape(-1, p, p) + floor
+        yield batch.assign(inverse=list(np.linalg.inv(spread).reshape(-1, p * p)), volume=np.linalg.slogdet(spread)[1])
+
+
+def _solved(estimates, name):
+    schema = StructType([*estimates.schema.fields, StructField("inverse", ArrayType(DoubleType())),
+                         StructField("volume", DoubleType())])
+    return stored(estimates.mapInPandas(_solve, schema), name)
 
 
-def _estimate(rows, names):
-    """(group, center, inverse) from the mean and covariance of the rows."""
+def _moments(rows, names):
+    """Centre and spread (covariance, row by row) of the rows of each group and start."""
     p = len(names)
-    moments = rows.groupBy("group").agg(
+    found = rows.groupBy("group", "start").agg(
         F.array(*[F.avg(f) for f in names]).alias("center"),
-        *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(p) for j in range(i, p)])
-    return stored(moments.mapInPandas(_inverse, "group string, center array<double>, inverse array<double>"), "center")
+        *[F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)])
+    return _solved(found.select("group", "start", "center", F.array(*[
+        F.col(f"c{min(i, j)}_{max(i, j)}") * CORE_FACTOR for i in range(p) for j in range(p)]).alias("spread")), "moments")
+
+
+def _closest(rows, estimates, names):
+    """New estimates from the three quarters of each group that are closest to the given ones."""
+    measured = rows.join(estimates, "group").withColumn("distance", _distance(names)).select(
+        "group", "start", "distance", *names)
+    edges = stored(measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE).alias("edge")), "edges")
+    return _moments(measured.join(edges, ["group", "start"]).where("distance <= edge"), names)
+
+
+def _least(estimates):
+    """The estimate of least determinant of each group."""
+    best = F.min_by(F.struct("start", "center", "spread", "inverse", "volume"), F.struct("volume", "start"))
+    return stored(estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*"), "least")
+
+
+def central_estimates(rows, names):
+    """Minimum-covariance-determinant estimate of each group: group, size, center, spread, inverse and volume.
+
+    `rows` has group, doc_id and the named features.  One search starts from the rows that are central
+    in most features, the others from a few random rows each.  After two steps the best one goes on until no
+    determinant falls any more.
+    """
+    middle = stored(rows.groupBy("group").agg(F.count("*").alias("size"), *[
+        F.percentile_approx(f, [0.1, 0.9]).alias(f"q_{f}") for f in names]), "middle")
+    outside = sum((~F.col(f).between(F.col(f"q_{f}")[0], F.col(f"q_{f}")[1])).cast("int") for f in names)
+    placed = rows.join(middle, "group").withColumn("outside", outside)
+    # Stored, these few rows can be broadcast, and a large group isn't brought together in one task.
+    central = stored(placed.groupBy("group").agg(F.min("outside").alias("central")), "central")
+    part = 1_000_000
+    starts = [F.when(F.col("outside") == F.col("central"), 0)] + [
+        F.when(F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(part)) * F.col("size") < SUBSET * part, k) for k in range(1, STARTS)]
+    chosen = placed.join(central, "group").select("group", F.explode(F.array_compact(F.array(*starts))).alias("start"), *names)
+    found = _moments(chosen, names)
+    for _ in range(2):
+        found = _closest(rows, found, names)
+    found = _least(found)
+    while True:
+        moved = _closest(rows, found, names)
+        fallen = moved.join(found.select("group", F.col("volume").alias("before")), "group").where(
+            F.col("volume") < F.col("before") - 0.01)
+        if fallen.isEmpty():
+            return found.join(middle.select("group", "size"), "group")
+        found = _least(found.unionByName(moved))
+
+
+def _leaning(groups, estimates):
+    """(own, center, inverse) for each own group of (own, language), drawn towards the wider groups by their sizes."""
+    def of(kind):
+        return estimates.select(F.col("group").alias(kind), *[F.col(c).alias(f"{kind}_{c}") for c in ("size", "center", "spread")])
+
+    def drawn(kind, wider, value):
+        size = F.col(f"{kind}_size")
+        return F.zip_with(f"{kind}_{value}", wider, lambda x, y: (x * size + y * LEAN) / (size + LEAN))
+
+    joined = groups.join(of("own"), "own").join(of("language"), "language").withColumn("all", F.lit(EVERYTHING)).join(
+        of("all"), "all")
+    return _solved(joined.select("own", *[
+        drawn("own", drawn("language", F.col(f"all_{value}"), value), value).alias(value) for value in ("center", "spread")]), "judges")
 
 
 def _distance(names):
@@ -137,9 +192,7 @@ def judge(docs):
     line), n_repeat_words (words in 5-word windows that occur twice or more in the
     text), base_failed (under 10 words, or over 20% repeated words), distance
     (squared Mahalanobis distance; null if base_failed) and kept.  Null language
-    or source counts as a value.  Where fewer than 50 documents of a language and source pass
-    the fixed limits, they are compared with all of their language, and where these are fewer
-    than 50 too, with all documents.
+    or source counts as a value.
     """
     ensure_on_executors(docs.sparkSession)
     texts = docs.select("doc_id", _group_key("lang", "source").alias("own"),
@@ -153,25 +206,8 @@ def judge(docs):
         "f_repeats": F.sqrt(F.col("n_repeat_words") / words)}), "stats")
     names = list(FEATURES)
     passed = stats.where("not base_failed")
-    judges = _judges(passed)
-    # A document counts in each group that it belongs to and that judges any.
-    rows = passed.select(F.explode(F.array("own", "language", F.lit(EVERYTHING))).alias("group"), *names).join(
-        judges.select("group").distinct(), "group", "left_semi")
-
-    # Start from the rows that are central in most features, as a rule in all, then move to the most central by distance.
-    middle = stored(rows.groupBy("group").agg(*[
-        F.percentile_approx(f, [0.1, 0.9]).alias(f"q_{f}") for f in names]), "middle")
-    outside = sum((~F.col(f).between(F.col(f"q_{f}")[0], F.col(f"q_{f}")[1])).cast("int") for f in names)
-    placed = rows.join(middle, "group").select("group", *names, outside.alias("outside"))
-    # Stored, these few rows can be broadcast, and a large group isn't brought together in one task.
-    least = stored(placed.groupBy("group").agg(F.min("outside").alias("least")), "least")
-    start = placed.join(least, "group").where("outside = least")
-    estimate = _estimate(start, names)
-    for _ in range(STEPS):
-        measured = rows.join(estimate, "group").withColumn("distance", _distance(names))
-        core = stored(measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("edge")), "core")
-        estimate = _estimate(measured.join(core, "group").where("distance <= edge"), names)
-    judged = stats.join(judges, "own", "left").join(estimate, "group", "left").withColumn(
-        "distance", F.when(~F.col("base_failed"), _distance(names)))
+    rows = passed.select(F.explode(F.array("own", "language", F.lit(EVERYTHING))).alias("group"), "doc_id", *names)
+    judges = _leaning(passed.select("own", "language").distinct(), central_estimates(rows, names))
+    judged = stats.join(judges, "own", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(names)))
     return judged.select("doc_id", *STATS, "base_failed", "distance", (
         ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).alias("kept"))

@@ -250,6 +250,27 @@ def test_quality_of_small_groups_is_judged_too(spark, languages, sources, n):
     assert [i for i, row in got.items() if not row.kept] == [n * 3]
 
 
+def test_central_estimate_has_the_least_determinant(spark):
+    """Against every subset of three quarters of the rows."""
+    rng = np.random.default_rng(8)
+    names, rows = list(quality.FEATURES), []
+    for group in "abc":
+        values = rng.normal(size=(12, len(names)))
+        values[:3] += [6, 0, -6, 0, 6]
+        rows += [(group, i, *map(float, v)) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "group string, doc_id long, " + ", ".join(f"{f} double" for f in names))
+    floor = np.diag(np.square(list(quality.FEATURES.values())))
+    found = {r.group: r for r in quality.central_estimates(table, names).collect()}
+    for group in "abc":
+        values = np.array([r[2:] for r in rows if r[0] == group])
+        volumes = {s: np.linalg.slogdet(quality.CORE_FACTOR * np.cov(values[list(s)].T, bias=True) + floor)[1]
+                   for s in itertools.combinations(range(12), 9)}
+        got = found[group]
+        subset = min(volumes, key=lambda s: abs(volumes[s] - got.volume))
+        assert got.size == 12 and got.volume <= sorted(volumes.values())[2] + 1e-9
+        assert volumes[subset] == pytest.approx(got.volume) and got.center == pytest.approx(values[list(subset)].mean(0))
+
+
 def test_token_counts_equal_full_search():
     scores = {"▁a": -1.0, "a": -1.5, "ab": -2.0, "b": -1.0, "▁ab": -2.0, "bab": -2.5, "é": -1.0}
     counter = tokencounts.Counter(scores)
