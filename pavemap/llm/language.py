@@ -1,35 +1,32 @@
 """Language identification by cross-parsing against labelled text.
 
-For each language, the frequent words of its labelled documents form one text,
-held in a suffix automaton.  A document is parsed word by word into phrases, each
-the longest match found in that text.  Text of the same language needs few, long
-phrases; the language that needs fewest wins.
+Passages of each language's labelled documents form one text, held in a suffix
+automaton.  A document is parsed into phrases, each the longest match found in
+that text.  Text of the same language needs few, long phrases.  In a longer text longer
+matches are found by chance, so the number of phrases is multiplied by the logarithm of the
+text's length, which estimates the cross entropy; the language with the least wins.
 
-The phrase count of a word is the same wherever it stands, so a task parses each
-distinct word once and adds up counts.
+A task parses many stretches of documents at once, byte by byte in NumPy.
 """
 
-import re
-from collections import Counter
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pavemap.llm.store import stored
-from pavemap.llm.words import slices
+from pavemap.llm.words import slices, utf8_buffer
 from pavemap.runtime import ensure_on_executors
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
-FIELD = 40  # bits of one language's phrase count where the counts of all languages share an integer
-MEMO = 200_000  # parsed words that a task remembers
+STRETCH = 500  # bytes that are parsed on their own; each stretch starts a new phrase, whatever the language
+LANES = 5000  # stretches parsed at once
 
 
-@lru_cache(maxsize=64)
 def automaton(text):
-    """Transitions of the suffix automaton of text: one dict from character to state for each state."""
+    """Transitions of the suffix automaton of text: one dict from byte to state for each state."""
     steps, links, lengths = [{}], [-1], [0]
     last = 0
     for c in text:
@@ -57,76 +54,109 @@ def automaton(text):
     return steps
 
 
-def phrases(steps, word):
-    """Number of longest matches that cover the word, its borders included."""
-    count, state = 0, 0
-    for c in f" {word} ":
-        following = steps[state].get(c)
-        if following is None:
-            count += 1
-            following = steps[0].get(c, 0)
-        state = following
-    return count + 1
-
+@lru_cache(maxsize=64)
+def machine(text, codes):
+    """The automaton of a text (bytes) as one flat table, to be entered at state + code of a byte.
 
-def _best(total, languages):
-    counts = [(total >> (FIELD * k)) & ((1 << FIELD) - 1) for k in range(len(languages))]
-    order = sorted(range(len(languages)), key=lambda k: (counts[k], languages[k]))
-    if len(order) == 1:
-        return languages[0], 1.0
-    return languages[order[0]], 1.0 - counts[order[0]] / counts[order[1]]
+    `codes` maps bytes to codes; 0 stands for bytes that no text holds.  An entry is the next state or, where a
+    phrase ends before the byte, the complement of the state that the next phrase has after it.  The code after
+    the last one is padding, which changes nothing.
+    """
+    steps = automaton(text)
+    width, unseen = max(codes) + 2, len(steps)
+    first = np.full(width, unseen * width, np.int32)
+    for byte, target in steps[0].items():
+        first[codes[byte]] = target * width
+    table = np.tile(~first, (len(steps) + 1, 1))
+    states = np.repeat(np.arange(len(steps)), [len(s) for s in steps])
+    table[states, [codes[byte] for s in steps for byte in s]] = [target * width for s in steps for target in s.values()]
+    table[0] = first
+    table[:, -1] = np.arange(len(table)) * width
+    return table.ravel()
+
+
+def phrases(table, stretches):
+    """Number of longest matches that cover each column of codes."""
+    state = np.zeros(stretches.shape[1], np.int32)
+    count = np.ones(len(state), np.int32)
+    for codes in stretches:
+        state = table[state + codes]
+        ended = state >> 31
+        count -= ended
+        state ^= ended
+    return count
+
+
+def _byte_codes(texts):
+    """Codes from 1 for the bytes that occur in any of the texts, as a table of 256."""
+    known = sorted(set(b"".join(texts)))
+    return bytes(known.index(byte) + 1 if byte in known else 0 for byte in range(256))
+
+
+def _entropies(data, offsets, texts):
+    """Phrases times log text length, for each row of bytes and each text."""
+    codes = _byte_codes(texts)
+    data, pad = np.frombuffer(codes, np.uint8)[data], max(codes) + 1
+    parts = -(-np.diff(offsets) // STRETCH)
+    rows = np.repeat(np.arange(len(parts)), parts)
+    starts = offsets[rows] + STRETCH * (np.arange(len(rows)) - (np.cumsum(parts) - parts)[rows])
+    counts = np.zeros((len(parts), len(texts)))
+    for at in range(0, len(rows), LANES):
+        row = rows[at:at + LANES]
+        places = starts[at:at + LANES] + np.arange(STRETCH)[:, None]
+        stretches = np.where(places < offsets[row + 1], data[np.minimum(places, len(data) - 1)], pad).astype(np.int32)
+        for k, text in enumerate(texts):
+            counts[:, k] += np.bincount(row, phrases(machine(text, codes), stretches), len(parts))
+    return counts * np.log([len(text) + 1 for text in texts])
 
 
 def _predict(model):
-    languages = [language for language, _ in model]
+    languages = np.array([language for language, _ in model], object)
+    known = [text.encode() for _, text in model]
 
     def run(batches):
-        machines = [automaton(text) for _, text in model]
-        known = {}
         for batch in slices(batches):
-            found, scores = [], []
-            for text in batch.column(batch.schema.get_field_index("text")).to_pylist():
-                total, letters = 0, False
-                for word, n in Counter(WORD.findall(text.lower())).items() if text else ():
-                    packed = known.get(word)
-                    if packed is None:
-                        packed = 0
-                        if any(map(str.isalpha, word)):
-                            packed = sum(phrases(m, word) << (FIELD * k) for k, m in enumerate(machines))
-                        if len(known) >= MEMO:
-                            known.clear()
-                        known[word] = packed
-                    total += n * packed
-                    letters = letters or packed > 0
-                language, score = _best(total, languages) if letters else (UNKNOWN, 0.0)
-                found.append(language)
-                scores.append(score)
+            texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
+            words = pc.replace_substring_regex(
+                pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "), r"\PL+", " ")
+            data, offsets = utf8_buffer(words)
+            entropies = _entropies(data, offsets, known)
+            best = entropies.argmin(axis=1)
+            ordered = np.sort(entropies, axis=1)
+            letters = np.diff(offsets) > 1
+            score = 1.0 - ordered[:, 0] / np.where(letters, ordered[:, 1], 1.0) if len(model) > 1 else np.ones(len(best))
             keep = [i for i, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(i) for i in keep], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [*[batch.column(i) for i in keep], pa.array(np.where(letters, languages[best], UNKNOWN), pa.string()),
+                 pa.array(np.where(letters, score, 0.0), pa.float64())],
                 [*[batch.schema.names[i] for i in keep], "lang_pred", "score"])
     return run
 
 
-def learn(labelled, sample_docs=1000, vocabulary=5000):
+def learn(labelled, sample_docs=1000, sample_bytes=100_000):
     """[(language, text)] from labelled rows (key, text, lang).
 
     The training sample is bounded: about `sample_docs` documents of each
-    language, chosen by a hash of their key, of which the `vocabulary` most
-    frequent words of each language are kept.  Rows without text or language
-    are left out.
+    language, chosen by a hash of their key, and of these about `sample_bytes` bytes in
+    passages of up to 40 words, chosen alike.  A task needs some 300 bytes of memory for each byte of
+    these texts.  Rows without text or language are left out.
     """
     rows = labelled.where("text is not null and lang is not null")
     # Stored, its size is known, and Spark can broadcast it instead of dealing out all texts by language.
     sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("size")), "labels")
-    part = F.pmod(F.xxhash64("key"), F.lit(1_000_000))
-    sample = rows.join(sizes, "lang").where(part * F.col("size") < F.lit(sample_docs) * 1_000_000)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    ranked = words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
-    texts = ranked.where(F.col("rank") <= vocabulary).groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("words"))
-    return sorted((r.lang, "".join(f" {w.word} " for w in r.words)) for r in texts.collect())
+    part = 1_000_000
+
+    def chosen(size, wanted, *keys):
+        return F.pmod(F.xxhash64(*keys), F.lit(part)) * F.col(size) < wanted * part
+
+    sample = rows.join(sizes, "lang").where(chosen("size", sample_docs, "key"))
+    words = F.regexp_replace(F.lower("text"), r"\P{L}+", " ")
+    passages = stored(sample.select("lang", "key", F.posexplode(F.regexp_extract_all(
+        words, F.lit(r"(\p{L}+(?: \p{L}+){0,39})"))).alias("at", "passage")), "passages")
+    totals = passages.groupBy("lang").agg(F.sum(F.octet_length("passage")).alias("total"))
+    texts = passages.join(totals, "lang").where(chosen("total", sample_bytes, "key", "at")).groupBy("lang").agg(
+        F.array_sort(F.collect_list("passage")).alias("passages"))
+    return sorted((r.lang, f" {' '.join(r.passages)} ") for r in texts.collect())
 
 
 def identify(docs, model, text_column="text"):

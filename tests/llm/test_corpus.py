@@ -173,16 +173,22 @@ def test_language_of_odd_texts(spark):
 
 
 def test_cross_parsing_counts_longest_matches():
-    text = "abcbcd banana"
-    steps = language.automaton(text)
-    for word in ("bcb", "xbananax", "", "dcba"):
-        padded, count, at = f" {word} ", 0, 0
-        while at < len(padded):
-            size = 1
-            while at + size < len(padded) and padded[at:at + size + 1] in text:
-                size += 1
-            count, at = count + 1, at + size
-        assert abs(language.phrases(steps, word) - count) <= 1 + sum(c not in text for c in padded)
+    """Against a direct search for each phrase, matches across words and unknown letters included."""
+    rng = random.Random(3)
+    known = "the road to the old mill the lane to a new ford".encode()
+    texts = [b"to the old ford", b"xx the roadx", b"?", b"", b"the road to the old mill", "é the é".encode()]
+    texts += [" ".join(rng.choices(["the", "road", "to", "old", "xyz", "mil"], k=400)).encode() for _ in range(20)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = language._entropies(data, offsets, [known, b"zz"])[:, 0] / np.log(len(known) + 1)
+    for text, got in zip(texts, found):
+        count = 0
+        for stretch in [text[i:i + language.STRETCH] for i in range(0, len(text), language.STRETCH)]:
+            while stretch:
+                size = 1
+                while size < len(stretch) and stretch[:size + 1] in known:
+                    size += 1
+                stretch, count = stretch[size:], count + 1
+        assert got == pytest.approx(count)
 
 
 def test_hilbert_curve_visits_neighbours():
