@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from pavemap.operators.refresh import EARTH_RADIUS_M
 from pavemap.runtime import ensure_on_executors
+from pavemap.sinks.tables import stored
 
 SHORT = 1000.0  # metres; lines up to this length share the finest grid
 EXACT = 0.01  # metres; lines closer than this are taken to be equal
@@ -140,7 +141,9 @@ def match_by_location(roads: DataFrame, predictions: DataFrame, limit: float = 1
         F.col("distance") <= limit)
     named = measured.join(shapes.withColumnRenamed("geometry", "other"), ["country", "other"])
     near = F.when(F.col("distance") < EXACT, 0.0).otherwise(F.col("distance"))
-    best = named.groupBy("country", "geometry").agg(F.min(F.struct(near.alias("distance"), "id", "other")).alias("best"))
+    # Stored, distances are measured once and the small result can be broadcast.
+    best = stored(named.groupBy("country", "geometry").agg(
+        F.min(F.struct(near.alias("distance"), "id", "other")).alias("best")), "nearest")
     wanted = best.select(F.col("country").alias("_country"), F.col("best.id").alias("_id"), F.col("best.other").alias("_other"))
     # Repeated predictions have one id and one line; the first by its values stands for all.
     ordered = Window.partitionBy("p_country", "p_osm_id_original", "p_geometry").orderBy("_order")
