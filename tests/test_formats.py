@@ -16,9 +16,10 @@ from pavemap.sinks import geopackage as gpkg_sink
 from pavemap.sinks import kml as kml_sink
 from pavemap.sources import shapefile
 from pavemap.sources.geojson import read_geojson_files, road_features_from_properties
-from pavemap.sources.geopackage import read_geopackage_roads
+from pavemap.sources.geopackage import read_geopackage_files, read_geopackage_roads
 from pavemap.sources.kml import read_kml_files, read_kml_roads
 from pavemap.sources.roads import file_road_rows
+from pavemap.sources.wkb import bounds, from_wkb, to_wkb
 
 SCHEMA = ("source_file string, fid bigint, osm_id string, osm_type string, highway string, surface string, "
           "smoothness string, tags map<string,string>, geometry string")
@@ -211,3 +212,21 @@ def test_attribute_names_that_differ_in_case_stay_apart():
     assert names == {"Urban": "tag:Urban", "Width": "Width", "tag:urban": "tag:tag:urban", "urban": "tag:urban:2",
                      "width": "tag:width"}
     assert len({n.lower() for n in names.values()}) == 5
+
+
+def tasks_used(read):
+    """Number of tasks that gave rows."""
+    return read.select(F.spark_partition_id()).distinct().count()
+
+
+def test_geopackage_ranges_are_read_by_several_tasks(spark, roads):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    gpkg_sink.write_road_files(roads, folder)
+    assert tasks_used(read_geopackage_files(spark, folder, rows_per_task=1)) > 1
+
+
+def test_line_geometry_survives_the_binary_form():
+    for wkt in ("LINESTRING (98.298089 -19.8087272, 1 2)", "MULTILINESTRING ((1.5 2, 3 4), (5 6, 7 8))", "LINESTRING EMPTY"):
+        back = from_wkb(to_wkb(wkt))[0]
+        assert back == wkt.replace("EMPTY", "()")
+    assert bounds("linestring(3 -4,1 2.5)") == (1, -4, 3, 2.5)
