@@ -230,3 +230,9 @@ def test_line_geometry_survives_the_binary_form():
         back = from_wkb(to_wkb(wkt))[0]
         assert back == wkt.replace("EMPTY", "()")
     assert bounds("linestring(3 -4,1 2.5)") == (1, -4, 3, 2.5)
+
+
+def test_shapefile_ranges_are_read_by_several_tasks(spark, roads):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    shapefile.write_road_files(roads.withColumn("source_file", F.regexp_replace("source_file", r"\.[a-z]+$", ".shp")), folder)
+    assert tasks_used(shapefile.read_shapefiles(spark, folder, records_per_task=1)) > 1
