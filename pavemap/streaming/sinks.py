@@ -10,7 +10,7 @@ from pavemap.sinks.files import filesystem
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in `df` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -32,7 +32,7 @@ def publish_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     if fs.get_file_info(target).type.name != "NotFound":
         return
     name = f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{path}/{name}")
     tmp = f"{base}/{name}"
     try:
         fs.move(tmp, target)
@@ -47,17 +47,10 @@ def exists(path: str) -> bool:
     return fs.get_file_info(f"{base}/_SUCCESS").type.name != "NotFound"
 
 
-def marked(path: str, marker: str) -> bool:
-    fs, base = filesystem(path)
-    return fs.get_file_info(f"{base}/{marker}").type.name != "NotFound"
-
-
-def mark(path: str, marker: str) -> None:
-    """Leave an empty marker file (dynamic partition overwrites write no _SUCCESS)."""
+def create_folder(path: str) -> None:
+    """Make a folder, so that a table without rows can be read."""
     fs, base = filesystem(path)
     fs.create_dir(base, recursive=True)
-    with fs.open_output_stream(f"{base}/{marker}"):
-        pass
 
 
 def read_setting(path: str, name: str):

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pavemap.operators.stats import country_stats
 from pavemap.plans.catalog import latest_road_resources
@@ -91,3 +92,21 @@ def test_latest_resources_stream_handles_late_rows(spark, odd, work):
     start_latest_resources_stream(spark, arrivals, cat.schema, out, os.path.join(work, "ckpt"),
                                   max_files=1).awaitTermination()
     same(read_latest(spark, out), latest_road_resources(spark, odd))
+
+
+def test_enrichment_stream_publishes_only_changed_rows(spark, small, work):
+    """A later batch of predictions must not write the rows of roads that it doesn't match."""
+    preds = Tables(spark, small).surface_predictions
+    arrivals, out, ckpt = (os.path.join(work, name) for name in ("arrivals", "out", "ckpt"))
+    first, second = preds.where("pmod(hash(osm_id), 8) > 0"), preds.where("pmod(hash(osm_id), 8) = 0")
+    for part in (first, second):
+        part.write.mode("append").parquet(arrivals)
+        start_enrichment_stream(spark, arrivals, preds.schema, road_table(spark, small), out, ckpt).awaitTermination()
+    same(read_enriched(spark, out), enriched(spark, small))
+    feed = spark.read.parquet(os.path.join(out, "changes"))
+    last = feed.where("batch_id = 1")
+    assert 0 < last.count() < feed.where("batch_id = -1").count() / 2
+    # Taking back what was replaced leaves the enriched table.
+    net = feed.groupBy("country", "source_file", "fid", "osm_id").agg(F.sum("sign").alias("n")).where("n <> 0")
+    want = enriched(spark, small).groupBy("country", "source_file", "fid", "osm_id").agg(F.count("*").alias("n"))
+    same(net, want)
