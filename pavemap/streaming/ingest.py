@@ -9,7 +9,7 @@ from pavemap.functions.countries import road_file_country
 from pavemap.functions.ids import road_id
 from pavemap.operators.ingest import INGEST_COLUMNS, ingest_reason
 from pavemap.sources.roads import ROAD_COLUMNS, listed_road_files
-from pavemap.streaming.sinks import append_batch
+from pavemap.streaming.sinks import adaptive, append_batch
 
 
 def start_road_ingest(spark: SparkSession, source_dir: str, schema, road_files: DataFrame,
@@ -18,7 +18,8 @@ def start_road_ingest(spark: SparkSession, source_dir: str, schema, road_files:
 
     Repeats of a (source_file, fid) are dropped across batches by streaming
     deduplication state; each micro-batch is written idempotently (by batch id)
-    into the accepted table, partitioned by country, and the quarantine.
+    into the accepted table, partitioned by country, and the quarantine.  Rows of a country are brought together
+    first, since every task of the deduplication has some of each country and would write a file for it.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -26,7 +27,7 @@ def start_road_ingest(spark: SparkSession, source_dir: str, schema, road_files:
     stream = reader.parquet(source_dir).select(*ROAD_COLUMNS)
     files = listed_road_files(road_files, readable_only=True)
     rows = (
-        stream.join(files, "source_file", "left_semi")
+        stream.join(F.broadcast(files), "source_file", "left_semi")
         .dropDuplicates(["source_file", "fid"])
         .withColumn("country", road_file_country(F.col("source_file")))
         .withColumn("road_id", road_id(F.col("osm_id")))
@@ -37,10 +38,11 @@ def start_road_ingest(spark: SparkSession, source_dir: str, schema, road_files:
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
-        append_batch(batch.where(F.col("reason").isNull()).select(*INGEST_COLUMNS), accepted_path,
-                     batch_id, ["country"])
-        append_batch(batch.where(F.col("reason").isNotNull()).select(*INGEST_COLUMNS, "reason"),
-                     quarantine_path, batch_id)
+        with adaptive(batch.sparkSession):
+            append_batch(batch.where(F.col("reason").isNull()).select(*INGEST_COLUMNS).hint("rebalance", "country"),
+                         accepted_path, batch_id, ["country"])
+            append_batch(batch.where(F.col("reason").isNotNull()).select(*INGEST_COLUMNS, "reason").hint("rebalance"),
+                         quarantine_path, batch_id)
         batch.unpersist()
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -1,13 +1,29 @@
 """Batch-idempotent table writes used from `foreachBatch`."""
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pavemap.sinks.files import filesystem
 
 
+@contextmanager
+def adaptive(session: SparkSession):
+    """Adaptive execution, which rebalancing needs, for the writes of a batch.
+
+    Streams with state switch it off in their session, as their own plan must keep its partitions.
+    """
+    name = "spark.sql.adaptive.enabled"
+    before = session.conf.get(name)
+    session.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(name, before)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in `df` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")

@@ -1,5 +1,6 @@
 """Streaming jobs: final state equals the batch job, also across a restart."""
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -94,6 +95,23 @@ def test_latest_resources_stream_handles_late_rows(spark, odd, work):
     same(read_latest(spark, out), latest_road_resources(spark, odd))
 
 
+def test_road_ingest_stream_writes_few_files(spark, work):
+    """Made-up roads of two countries, whose deduplication is spread over all tasks."""
+    files = [f"hotosm_{c}_roads_lines_t0_geojson.geojson" for c in ("ken", "nga")]
+    feats = spark.createDataFrame(
+        [(f, i, str(i), "ways_line", "track", None, None, {}, "LINESTRING (1 2, 3 4)") for f in files for i in range(200)],
+        "source_file string, fid long, osm_id string, osm_type string, highway string, surface string, "
+        "smoothness string, tags map<string,string>, geometry string")
+    arrivals, out = os.path.join(work, "arrivals"), os.path.join(work, "out")
+    feats.write.parquet(arrivals)
+    listing = spark.createDataFrame([(i, f + ".zip", f, 9, datetime.datetime(2025, 1, 1), None) for i, f in enumerate(files)],
+                                    "file_id long, archive_name string, member_name string, bytes long, "
+                                    "modified timestamp_ntz, error string")
+    start_road_ingest(spark, arrivals, feats.schema, listing, out, os.path.join(work, "ckpt")).awaitTermination()
+    assert read_accepted(spark, out).count() == 400
+    assert len(spark.read.parquet(os.path.join(out, "roads")).inputFiles()) == 2
+
+
 def test_enrichment_stream_publishes_only_changed_rows(spark, small, work):
     """A later batch of predictions must not write the rows of roads that it doesn't match."""
     preds = Tables(spark, small).surface_predictions
