@@ -191,6 +191,14 @@ def test_cross_parsing_counts_longest_matches():
         assert got == pytest.approx(count)
 
 
+def test_language_texts_take_little_memory():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzàâçéèêëîïôöùûüßœ", k=rng.randint(2, 9))) for _ in range(3000)]
+    text = " ".join(rng.choices(words, k=5000)).encode()
+    size = sum(part.nbytes for part in language.machine(text, language._byte_codes([text])))
+    assert size < 60 * len(text)
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij")).reshape(3, -1)
     order = np.argsort(shards.hilbert_index(list(grid), 3))
