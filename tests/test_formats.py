@@ -5,6 +5,7 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -219,6 +220,14 @@ def tasks_used(read):
     return read.select(F.spark_partition_id()).distinct().count()
 
 
+def test_geopackage_shapes_need_no_text_when_inserted():
+    """Binary and bounds are all that the task of a file gets of a geometry."""
+    texts = ["LINESTRING (1 2, 3 0)", None, "", "POINT (5 6)", "LINESTRING EMPTY"]
+    shapes = gpkg_sink._shapes(pa.array(texts)).to_pylist()
+    assert [s["box"] for s in shapes] == [[1, 0, 3, 2], None, None, [5, 6, 5, 6], None]
+    assert [s["geom"] for s in shapes] == [gpkg_sink.gpkg_geometry(t) if t else None for t in texts]
+
+
 def test_geopackage_ranges_are_read_by_several_tasks(spark, roads):
     folder = tempfile.mkdtemp(dir="/tmp")
     gpkg_sink.write_road_files(roads, folder)
