@@ -9,11 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pavemap.llm import (bwt, chat, decontaminate, huffman, jaccard, language, mixing, passages, quality, shards,
-                         tokencounts, tokenfiles)
+                         tokencounts, tokenfiles, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, token string, n int, rep string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -306,6 +307,28 @@ def test_token_counts_equal_full_search():
             assert counter.count("".join(letters)) == -best("▁" + "".join(letters))[1]
 
 
+def test_token_counts_reuse_the_scores_of_the_word_before(monkeypatch):
+    """Sorted words with a common prefix score it once, and no search goes further back than the pieces do."""
+    scored = []
+    extended = tokencounts.Counter._extended
+    monkeypatch.setattr(tokencounts.Counter, "_extended", lambda self, text, end, best: scored.append(text[:end]) or extended(
+        self, text, end, best))
+    counter = tokencounts.Counter({"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -1.5})
+    assert [counter.count(word) for word in ("aba", "abab", "abb")] == [3, 3, 3]
+    assert scored == ["▁", "▁a", "▁ab", "▁aba", "▁abab", "▁abb"]
+    assert set(counter.endings) == {"▁", "a", "b", "ab"}
+
+
+def test_distinct_words_of_texts():
+    texts = [None, "", " \n", "a b", "  b\x0b\x0cÜ\r\n", "c\x1cd \u00a0 a"]
+    for rows in (texts, texts[:3], texts[3:4], []):
+        found, places, ends = words.distinct_words(pa.array(rows, pa.string()))
+        every = [found[int(k)].as_py() for k in places]
+        split = [[w.decode() for w in (text or "").encode().split()] for text in rows]
+        assert every == sum(split, []) and len(found) <= len(set(every)) + 1
+        assert ends.tolist() == np.cumsum([len(s) for s in split]).tolist()
+
+
 def test_token_counts_of_odd_rows(spark):
     scores = {"▁one": -1.0, "▁": -2.0, "e": -3.0}
     rows = pairs(tokencounts.count_tokens(documents(spark, [None, "", "one one", "e"]), scores))
