@@ -361,6 +361,7 @@ def test_token_files_round_trip(spark, tmp_path):
     tokenizer = tokenizers.Tokenizer.from_file(path)
     texts = some_texts() + ["a \x01 b\x01", "<|endoftext|> it's", "<|ENDOFTEXT|> a", "So, x). It's. 3.5, ...\nA.", "É İ ΑΣ Σ",
                             "x²,, İ!! é## …,, ×!! =\u0338, b<|endoftext|>!",
+                            "É!! ÜBER,, a\u0301,, \u0958,, ß. 'S!'s ,' ''", "  a\x1cb \u00a0 C.\x0b\n",
                             "J\u030C H\u0331 T\u0308 W\u030A Y\u030A, aT\u0344 Über ÜBER J\u0323\u030C."]
     with open(path, encoding="utf-8") as f:
         tokenfiles.write_tokens(documents(spark, texts), str(tmp_path / "ids"), f.read())
