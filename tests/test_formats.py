@@ -21,6 +21,7 @@ from pavemap.sources.geopackage import read_geopackage_files, read_geopackage_ro
 from pavemap.sources.kml import read_kml_files, read_kml_roads
 from pavemap.sources.roads import file_road_rows
 from pavemap.sources.wkb import bounds, from_wkb, to_wkb
+from tests.compare import rows_of_spark
 
 SCHEMA = ("source_file string, fid bigint, osm_id string, osm_type string, highway string, surface string, "
           "smoothness string, tags map<string,string>, geometry string")
@@ -97,6 +98,17 @@ def test_corrupt_and_empty_geojson_are_told_apart(spark):
     assert got == {"a.geojson": (False, None), "b.geojson": (True, None)}
 
 
+def test_geojson_is_read_without_geometry(spark, tmp_path):
+    # Made-up file; the second item isn't a feature.
+    (tmp_path / "a.geojson").write_text(
+        '{"type": "FeatureCollection", "features": [{"type": "Feature", "id": 7, "properties": {"a": 1},'
+        ' "geometry": {"type": "Point", "coordinates": [1, 2]}}, {"type": "Other", "properties": {}}]}')
+    whole = read_geojson_files(spark, str(tmp_path))
+    rows = read_geojson_files(spark, str(tmp_path), geometry=False)
+    assert rows.columns == ["source_file", "readable", "fid", "properties"]
+    assert sorted(rows_of_spark(rows), key=repr) == sorted(rows_of_spark(whole.drop("geometry")), key=repr)
+
+
 def test_zipped_country_export_holds_one_valid_collection(spark, small):
     from pavemap.plans.enrichment import enriched
 
